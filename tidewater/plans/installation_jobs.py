@@ -188,3 +188,20 @@ def reconcile_bronze_gold(spark: SparkSession, data_dir: str, as_of: dt.date | s
     gold = enrich_installations(spark, data_dir, as_of)
     bronze = spark.read.parquet(zone_uri(spark, BRONZE_ZONE, BRONZE_PREFIX))
     return bag_difference(bronze, gold, "bronze", "gold")
+
+
+def service_area_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Eight service areas of the enriched installation locations, by weighted k-means."""
+    from tidewater.operators.clustering import kmeans
+
+    clusters = kmeans(enriched_rows(spark, data_dir), "LATITUD", "LONGITUD", k)
+    return clusters.select(
+        "cluster_id", F.col("center_x").alias("center_lat"), F.col("center_y").alias("center_lon"), "points"
+    )
+
+
+def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores of recent installations from a model trained on older ones."""
+    from tidewater.plans.models import termination_scores
+
+    return termination_scores(installations(spark, data_dir))
