@@ -37,3 +37,14 @@ def normalized_names(columns: list[str]) -> list[str]:
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column of ``df`` by :func:`normalize_name` (a metadata-only projection)."""
     return df.toDF(*normalized_names(df.columns))
+
+
+def name_mapping(df: DataFrame):
+    """One row per column of ``df``: 1-based ``position``, ``source_name``, ``column_name``.
+
+    Refuses colliding results before producing anything. The mapping is schema
+    metadata, so it is built from the column list the driver already holds.
+    """
+    target = normalized_names(df.columns)
+    rows = [(i + 1, src, dst) for i, (src, dst) in enumerate(zip(df.columns, target))]
+    return df.sparkSession.createDataFrame(rows, "position int, source_name string, column_name string")

@@ -31,21 +31,19 @@ def zone_uri(spark: SparkSession, zone: str, prefix: str = "") -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the session names one.
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which
-    needs this folder on storage every executor can reach.
+    needs a folder every executor can reach. When the session names none, a
+    ``_checkpoints`` folder under the lake root (shared storage on a cluster)
+    is set as the session's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    spark.sparkContext.setCheckpointDir(configured or f"{lake_root(spark)}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_scratch(spark: SparkSession, purpose: str) -> str:
