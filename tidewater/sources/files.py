@@ -63,6 +63,8 @@ def read_csv(
         .option("mode", "PERMISSIVE")
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .schema(text_schema)
         .csv(uri)
