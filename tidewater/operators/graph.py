@@ -16,7 +16,7 @@ def stationary_shares(
     zones: DataFrame,
     damping: float = DAMPING,
     max_iter: int = 100,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """Stationary share of each zone under a random walk along observed trips.
@@ -26,54 +26,65 @@ def stationary_shares(
     outgoing trips) restarts at a zone chosen uniformly. The weighted edge list
     is one grouped count over the trips; each iteration joins the current
     shares to the edges and sums them per target, all as DataFrame operations.
-    Lineage is cut with ``checkpoint()`` every ``checkpoint_every`` iterations.
+    Each iteration is one Spark job, which also yields the change from the
+    previous shares and the mass at zones without outgoing trips for the next
+    step. Lineage is cut with ``checkpoint()`` every ``checkpoint_every``
+    iterations.
 
     Returns ``zone_id``, ``borough``, ``zone_name``, ``share`` and ``rank``.
     """
     checkpoint_dir(trips.sparkSession)
+    counts = (
+        trips.groupBy(
+            F.col("pickup_zone").cast("int").alias("src"), F.col("dropoff_zone").cast("int").alias("dst")
+        )
+        .agg(F.count(F.lit(1)).alias("w"))
+        .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .checkpoint()
+    )
     nodes = (
         zones.select(F.col("zone_id").cast("int").alias("node"))
-        .unionByName(trips.select(F.col("pickup_zone").cast("int").alias("node")))
-        .unionByName(trips.select(F.col("dropoff_zone").cast("int").alias("node")))
+        .unionByName(counts.select(F.col("src").alias("node")))
+        .unionByName(counts.select(F.col("dst").alias("node")))
         .filter(F.col("node").isNotNull())
         .distinct()
-    ).checkpoint()
-    n = nodes.count()
-    counts = trips.groupBy(
-        F.col("pickup_zone").cast("int").alias("src"), F.col("dropoff_zone").cast("int").alias("dst")
-    ).agg(F.count(F.lit(1)).alias("w"))
+    )
     out = counts.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = (
         counts.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     ).checkpoint()
-    has_out = out.select(F.col("src").alias("node")).withColumn("has_out", F.lit(True))
-
-    shares = nodes.withColumn("share", F.lit(1.0 / n)).cache()
+    node_info = (
+        nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        .select("node", F.col("has_out").isNotNull().alias("has_out"))
+        .checkpoint()
+    )
+    n = node_info.count()
+    shares = node_info.withColumn("share", F.lit(1.0 / n)).cache()
+    dangling = shares.filter(~F.col("has_out")).agg(F.sum("share")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        dangling = (
-            shares.join(has_out, "node", "left")
-            .filter(F.col("has_out").isNull())
-            .agg(F.sum("share"))
-            .first()[0]
-        ) or 0.0
         base = (1.0 - damping + damping * dangling) / n
         flow = (
             shares.join(edges, shares["node"] == edges["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("share") * F.col("p")).alias("inflow"))
         )
-        nxt = nodes.join(flow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("share")
+        nxt = node_info.join(flow, "node", "left").select(
+            "node", "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("share"),
         )
         nxt = nxt.checkpoint() if i % checkpoint_every == 0 else nxt.cache()
-        delta = (
-            nxt.join(shares.withColumnRenamed("share", "old"), "node")
-            .agg(F.sum(F.abs(F.col("share") - F.col("old"))))
-            .first()[0]
+        stats = (
+            nxt.join(shares.select("node", F.col("share").alias("old")), "node")
+            .agg(
+                F.sum(F.abs(F.col("share") - F.col("old"))).alias("delta"),
+                F.sum(F.when(~F.col("has_out"), F.col("share"))).alias("dangling"),
+            )
+            .first()
         )
         shares.unpersist()
         shares = nxt
-        if delta is not None and delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     named = shares.join(
         zones.select(F.col("zone_id").cast("int").alias("node"), "borough", "zone_name"), "node", "left"

@@ -36,9 +36,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def profile_numeric(df: DataFrame) -> DataFrame:
     """Per int/double column: NULLs, distinct values, min, max and mean (as double).
 
-    Each statistic is an ordinary aggregate over the whole table. The distinct
-    counts are exact; Spark rewrites several ``count(DISTINCT ...)`` into one
-    expand-and-aggregate plan with partial steps.
+    NULLs, minimum, maximum and mean come from one global aggregate. The exact
+    distinct counts come from a narrow unpivot of (column index, value as
+    double) pairs, deduplicated with a map-side partial step and then counted
+    per column, which keeps each shuffled row two fields wide however many
+    columns there are.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     aggs = []
@@ -46,24 +48,42 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         col = F.col(f"`{c}`")
         aggs += [
             F.count(F.when(col.isNull(), 1)).alias(f"__null{i}"),
-            F.count_distinct(col).alias(f"__dist{i}"),
             F.min(col).cast("double").alias(f"__min{i}"),
             F.max(col).cast("double").alias(f"__max{i}"),
             F.avg(col).cast("double").alias(f"__avg{i}"),
         ]
     stats = df.agg(*aggs)
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.col(f"`{c}`").cast("double").alias("v"))
+                    for i, c in enumerate(numeric)
+                ]
+            )
+        )
+    ).filter(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
     rows = [
         F.struct(
+            F.lit(i).alias("i"),
             F.lit(c).alias("column_name"),
             F.col(f"__null{i}").cast("bigint").alias("null_count"),
-            F.col(f"__dist{i}").cast("bigint").alias("distinct_count"),
             F.col(f"__min{i}").alias("min_value"),
             F.col(f"__max{i}").alias("max_value"),
             F.col(f"__avg{i}").alias("mean_value"),
         )
         for i, c in enumerate(numeric)
     ]
-    return stats.select(F.inline(F.array(*rows)))
+    per_column = stats.select(F.inline(F.array(*rows)))
+    return per_column.join(distinct, "i", "left").select(
+        "column_name",
+        "null_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value",
+        "max_value",
+        "mean_value",
+    )
 
 
 def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
