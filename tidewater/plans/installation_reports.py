@@ -38,34 +38,35 @@ def active_per_day(
     its termination is NULL or after D. Instead of testing every installation
     against every day, each one contributes +1 on the first day it is active
     and -1 on the day it ends (both clipped to the range); the deltas are
-    summed per (product, day), laid over a dense calendar generated per product
-    with ``sequence``, and a running sum per product gives the counts. The
-    window runs over the aggregated calendar (days x products), never over the
-    raw rows.
+    summed per (product, day), and every row also emits a dateless marker. After
+    the aggregate each product's marker is spread over the whole calendar with
+    ``sequence`` as zero deltas, so the dense grid needs no join and the input
+    is scanned once; a running sum per product gives the counts. The window
+    runs over the aggregated calendar (days x products), never over the raw rows.
     """
     lo, hi = F.lit(first_day), F.lit(last_day)
     rows = current.filter(F.col("FECHA_INSTALACION").isNotNull())
     start = F.greatest(F.col("FECHA_INSTALACION"), lo)
     end = F.col("FECHA_TERMINACION")
-    live = end.isNull() | (end > start)
-    in_range = F.col("FECHA_INSTALACION") <= hi
-    events = rows.filter(in_range & live).select(
+    counted = (F.col("FECHA_INSTALACION") <= hi) & (end.isNull() | (end > start))
+    events = rows.select(
         "PRODUCTO",
         F.explode(
             F.array(
-                F.struct(start.alias("day"), F.lit(1).alias("delta")),
-                F.struct(
-                    F.when(end <= hi, end).alias("day"), F.lit(-1).alias("delta")
-                ),
+                F.struct(F.when(counted, start).alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.when(counted & (end <= hi), end).alias("day"), F.lit(-1).alias("delta")),
+                F.struct(F.lit(None).cast("date").alias("day"), F.lit(0).alias("delta")),
             )
         ).alias("e"),
-    ).select("PRODUCTO", "e.day", "e.delta").filter(F.col("day").isNotNull())
+    ).select("PRODUCTO", "e.day", "e.delta")
     deltas = events.groupBy("PRODUCTO", "day").agg(F.sum("delta").alias("delta"))
-    products = rows.select("PRODUCTO").distinct()
-    calendar = products.select(
-        "PRODUCTO", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("day")
+    days = F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))
+    spread = deltas.select(
+        "PRODUCTO",
+        F.explode(F.when(F.col("day").isNull(), days).otherwise(F.array(F.col("day")))).alias("day"),
+        F.when(F.col("day").isNull(), F.lit(0)).otherwise(F.col("delta")).alias("delta"),
     )
-    dense = calendar.join(deltas, ["PRODUCTO", "day"], "left").fillna(0, ["delta"])
+    dense = spread.groupBy("PRODUCTO", "day").agg(F.sum("delta").alias("delta"))
     running = Window.partitionBy("PRODUCTO").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -153,11 +154,16 @@ def status_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each installation's versions.
 
     Versions are the distinct (id, load time) rows, so re-deliveries collapse
-    before the window. ``valid_to`` is the next version's load time.
+    before the window. ``valid_to`` is the next version's load time. Rows are
+    hash-partitioned by id once; that partitioning serves both the
+    de-duplication on (id, load time) and the window over id, so the plan has
+    a single shuffle.
     """
-    versions = raw.select(
-        "id_instalacion", "estado", "fecha_terminacion", "valor_mensual", "fecha_carga"
-    ).dropDuplicates(["id_instalacion", "fecha_carga"])
+    versions = (
+        raw.select("id_instalacion", "estado", "fecha_terminacion", "valor_mensual", "fecha_carga")
+        .repartition("id_instalacion")
+        .dropDuplicates(["id_instalacion", "fecha_carga"])
+    )
     by_id = Window.partitionBy("id_instalacion").orderBy("fecha_carga")
     nxt = F.lead("fecha_carga").over(by_id)
     return versions.select(
