@@ -33,6 +33,7 @@ CASES = [
     (ij.installation_status_history, isql.INSTALLATION_STATUS_HISTORY_SQL),
     (ij.late_installation_loads, isql.LATE_INSTALLATION_LOADS_SQL),
     (ij.shared_serial_components, isql.SHARED_SERIAL_COMPONENTS_SQL),
+    (ij.technician_workload, isql.TECHNICIAN_WORKLOAD_SQL),
     (lj.clean_municipalities, isql.CLEAN_MUNICIPALITIES_SQL),
     (lj.cast_coordinates, isql.CAST_COORDINATES_SQL),
     (lj.drop_columns, isql.DROP_COLUMNS_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (tj.zone_flow_matrix, tsql.ZONE_FLOW_MATRIX_SQL),
     (tj.tip_rate_by_payment, tsql.TIP_RATE_BY_PAYMENT_SQL),
     (tj.heavy_hitter_pickup_zones, tsql.HEAVY_HITTER_PICKUP_ZONES_SQL),
+    (tj.borough_flow_matrix, tsql.BOROUGH_FLOW_MATRIX_SQL),
 ]
 
 

@@ -205,3 +205,8 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.plans.models import termination_scores
 
     return termination_scores(installations(spark, data_dir))
+
+
+def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current installations per technician and month, with customers and cities served."""
+    return reports.technician_workload(current(spark, data_dir))

@@ -217,3 +217,13 @@ def serial_groups(latest_raw: DataFrame) -> DataFrame:
     return nodes.join(groups, "serial").select(
         "id_instalacion", "component_id", F.col("component_size").cast("bigint")
     )
+
+
+def technician_workload(current: DataFrame) -> DataFrame:
+    """Per technician and installation month: installations, customers and cities served."""
+    rows = current.filter(F.col("TECNICO").isNotNull() & F.col("FECHA_INSTALACION").isNotNull())
+    return rows.groupBy("TECNICO", F.trunc("FECHA_INSTALACION", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("installations"),
+        F.count_distinct("ID_CLIENTE").alias("customers"),
+        F.count_distinct("CIUDAD").alias("cities"),
+    )

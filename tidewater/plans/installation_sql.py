@@ -256,3 +256,11 @@ FROM ({CLEAN_INSTALLATIONS_SQL}) AS c
 WHERE CIUDAD IS NOT NULL AND FECHA_INSTALACION IS NOT NULL
 GROUP BY 1, 2
 """
+
+TECHNICIAN_WORKLOAD_SQL = f"""
+SELECT TECNICO, CAST(date_trunc('month', FECHA_INSTALACION) AS DATE) AS month, count(*) AS installations,
+  count(DISTINCT ID_CLIENTE) AS customers, count(DISTINCT CIUDAD) AS cities
+FROM ({CURRENT_INSTALLATIONS_SQL}) AS c
+WHERE TECNICO IS NOT NULL AND FECHA_INSTALACION IS NOT NULL
+GROUP BY 1, 2
+"""

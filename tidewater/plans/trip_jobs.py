@@ -143,3 +143,8 @@ def write_parquet_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = zone_uri(spark, TRIPS_ZONE, TRIPS_PREFIX)
     write_parquet(trips(spark, data_dir), folder, "overwrite")
     return read_parquet(spark, folder)
+
+
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean amount and mean distance for each pickup-to-dropoff borough pair."""
+    return tp.borough_flows(trips(spark, data_dir), zones(spark, data_dir))

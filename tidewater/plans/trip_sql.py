@@ -130,3 +130,12 @@ ZONE_HOURLY_TRIPS_SQL = """
 SELECT pickup_zone, date_trunc('hour', pickup_at) AS window_start, count(*) AS trips, sum(fare_amount) AS fare_total
 FROM trips GROUP BY 1, 2
 """
+
+BOROUGH_FLOW_MATRIX_SQL = """
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips,
+  avg(t.total_amount) AS mean_amount, avg(t.trip_distance) AS mean_distance
+FROM trips AS t
+LEFT JOIN trip_zones AS p ON t.pickup_zone = p.zone_id
+LEFT JOIN trip_zones AS d ON t.dropoff_zone = d.zone_id
+GROUP BY 1, 2
+"""

@@ -142,3 +142,27 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     unit = (F.pmod(draw, F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))
     return df.filter(unit < F.lit(fraction))
+
+
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean amount and mean distance between pickup and dropoff boroughs.
+
+    Trips are first counted per zone pair (at most one row per pair), and only
+    that aggregate is joined to the zone table and regrouped by borough.
+    """
+    pairs = trips.groupBy("pickup_zone", "dropoff_zone").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("amount"),
+        F.sum("trip_distance").alias("distance"),
+    )
+    z = broadcast_if_small(zones.select("zone_id", "borough"))
+    pu = z.select(F.col("zone_id").alias("__pu"), F.col("borough").alias("pickup_borough"))
+    do = z.select(F.col("zone_id").alias("__do"), F.col("borough").alias("dropoff_borough"))
+    named = pairs.join(pu, pairs["pickup_zone"] == pu["__pu"], "left").join(
+        do, pairs["dropoff_zone"] == do["__do"], "left"
+    )
+    return named.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.sum("n").alias("trips"),
+        (F.sum("amount") / F.sum("n")).alias("mean_amount"),
+        (F.sum("distance") / F.sum("n")).alias("mean_distance"),
+    )
