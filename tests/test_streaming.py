@@ -43,3 +43,21 @@ def test_append_stream_keeps_repeats_once_per_occurrence(spark):
     _land(spark, [(1, "a")], landing)
     await_and_refresh(spark, promote_stream(spark, landing, schema, table, ckpt), table)
     assert spark.table(table).count() == 3
+
+
+def test_append_stream_refuses_batch_written_table(spark):
+    import pytest
+
+    from tidewater.sinks.tables import replace_table
+    from tidewater.streaming.jobs import NotAStreamTable
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
+    ensure_namespace(spark, "t_stream")
+    table = "t_stream.batch_rows"
+    replace_table(spark.createDataFrame([(1, "a")], SCHEMA), table)
+    _land(spark, [(2, "b")], landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    with pytest.raises(NotAStreamTable):
+        promote_stream(spark, landing, schema, table, ckpt)
+    assert spark.table(table).count() == 1

@@ -77,3 +77,8 @@ def remove_own(spark: SparkSession, uri: str) -> bool:
     if fs.exists(path):
         fs.delete(path, True)
     return True
+
+
+def mkdirs(spark: SparkSession, uri: str) -> None:
+    fs, path = _fs_path(spark, uri)
+    fs.mkdirs(path)

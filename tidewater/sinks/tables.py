@@ -13,7 +13,8 @@ tables, so a table is an external Parquet table over one *version folder*:
   version keeps reading it.
 * The swap itself is two catalog calls when the schema changes (drop, then
   create), so a concurrent reader can miss the table for that moment.
-* Old version folders are kept; expiring them is a retention decision for
+* Old version folders are kept (a running stream result prunes the ones it
+  wrote itself); expiring them is a retention decision for
   the operator, not something a job does behind a reader's back.
 """
 
@@ -231,8 +232,18 @@ def overwrite_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_empty_table(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-    """Create or replace ``name`` as an empty table with ``schema``."""
-    return replace_table(spark.createDataFrame([], schema), name)
+    """Create or replace ``name`` as an empty table with ``schema``.
+
+    On the built-in catalog the new version folder holds no files at all, so a
+    stream may append to it through the file sink.
+    """
+    if uses_native_writer(spark, name):
+        return replace_table(spark.createDataFrame([], schema), name)
+    target = f"{_table_root(spark, name)}/{storage.new_folder_name('v')}"
+    storage.claim(spark, target)
+    storage.mkdirs(spark, target)
+    _point_table_at(spark, name, target, schema)
+    return spark.read.table(name)
 
 
 def append_to_table(df: DataFrame, name: str) -> DataFrame:

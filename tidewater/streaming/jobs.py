@@ -32,6 +32,7 @@ from tidewater.plans.installations import (
 )
 from tidewater.functions.missing import stamp_load_date
 from tidewater.session import resolve_as_of
+from tidewater.sinks import storage
 from tidewater.sinks.tables import (
     create_empty_table,
     ensure_namespace,
@@ -39,6 +40,7 @@ from tidewater.sinks.tables import (
     replace_table,
     table_exists,
     table_location,
+    uses_native_writer,
 )
 
 
@@ -58,10 +60,34 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType) -> str:
     return table_location(spark, table)
 
 
+class NotAStreamTable(ValueError):
+    """The target folder holds files written outside the stream's commit log."""
+
+
 def append_stream(stream: DataFrame, table: str, checkpoint_uri: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream to ``table`` through the exactly-once file sink."""
+    """Append a stream to ``table`` through the exactly-once file sink.
+
+    On the built-in catalog the table's folder must be empty or already
+    written by a stream: once the sink's commit log exists, readers see only
+    the files it lists, so batch-written files there would silently vanish
+    from the table. Such a target is refused; create it with
+    :func:`tidewater.sinks.tables.create_empty_table` first.
+    """
     spark = stream.sparkSession
     location = ensure_table(spark, table, stream.schema)
+    if not uses_native_writer(spark, table):
+        has_log = storage.exists(spark, f"{location.rstrip('/')}/_spark_metadata")
+        if storage.list_files(spark, location) and not has_log:
+            raise NotAStreamTable(
+                f"{table} holds batch-written files at {location}; appending a stream would hide them"
+            )
+    else:
+        writer = (
+            stream.writeStream.option("checkpointLocation", checkpoint_uri).outputMode("append")
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.toTable(table)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", location)
@@ -74,12 +100,24 @@ def append_stream(stream: DataFrame, table: str, checkpoint_uri: str, available_
 
 
 def publish_running_result(stream: DataFrame, table: str, checkpoint_uri: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to the running aggregate ``stream`` (complete output mode)."""
+    """Keep ``table`` equal to the running aggregate ``stream`` (complete output mode).
+
+    Each micro-batch replaces the table with the full result. On the built-in
+    catalog every replacement is a new version folder; the stream keeps the
+    current and the previous one and removes older versions it wrote itself.
+    """
     spark = stream.sparkSession
     ensure_namespace(spark, namespace_of(table))
 
+    versions: list[str] = []
+
     def replace(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, table)
+        if uses_native_writer(spark, table):
+            return
+        versions.append(table_location(spark, table))
+        while len(versions) > 2:
+            storage.remove_own(spark, versions.pop(0))
 
     writer = (
         stream.writeStream.outputMode("complete")
