@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -36,16 +36,28 @@ MISSING_TOKENS = (
 NO_PRODUCT = "NO_ESPECIFICA"
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def token_to_null(column: str, tokens=MISSING_TOKENS) -> Column:
+    """``column`` with any value exactly equal to a missing token replaced by NULL.
+
+    The test is one ``IN`` list written as SQL text, which Spark compiles to
+    a hash-set lookup.
+    """
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    quoted = "`" + column.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN {quoted} IN ({listed}) THEN NULL ELSE {quoted} END")
+
+
 def null_missing_tokens(
     df: DataFrame, columns: list[str] | None = None, tokens=MISSING_TOKENS
 ) -> DataFrame:
     """Turn every string field exactly equal to a missing token into NULL."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    token_list = list(tokens)
-    return df.withColumns(
-        {c: F.when(~F.col(c).isin(token_list), F.col(c)) for c in columns}
-    )
+    return df.withColumns({c: token_to_null(c, tokens) for c in columns})
 
 
 def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:

@@ -8,16 +8,31 @@ from pyspark.sql import functions as F
 #: Lookups up to this many rows are broadcast to every task.
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+_counted: dict[tuple, int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per logical plan and set of input files."""
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    except Exception:
+        return df.count()
+    if key not in _counted:
+        _counted[key] = df.count()
+    return _counted[key]
+
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``lookup`` for broadcast only when its counted size is within ``max_rows``.
 
-    The count is one cheap pass over the (small) lookup. A broadcast side
-    avoids shuffling the fact table, and with it any skew from hot keys on the
-    fact side. Beyond the bound the plan falls back to a shuffled join, where
-    adaptive execution splits skewed partitions.
+    The count is one cheap pass over the (small) lookup, remembered for the
+    same plan over the same files, so a job that enriches window by window
+    counts its lookup once. A broadcast side avoids shuffling the fact table,
+    and with it any skew from hot keys on the fact side. Beyond the bound the
+    plan falls back to a shuffled join, where adaptive execution splits
+    skewed partitions.
     """
-    if lookup.count() <= max_rows:
+    if _row_count(lookup) <= max_rows:
         return F.broadcast(lookup)
     return lookup
 

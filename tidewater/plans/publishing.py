@@ -144,23 +144,18 @@ def enrich_window(
         (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
     )
     result = enrich_installations(rows, municipalities, day, department)
+    lower_ts, upper_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     if uses_native_writer(spark, table):
-        upper = F.col("FECHA_CARGA")
-        result.writeTo(table).overwrite(
-            (upper >= F.lit(start).cast("timestamp_ntz")) & (upper < F.lit(end).cast("timestamp_ntz"))
+        loaded = F.col("FECHA_CARGA")
+        result.writeTo(table).overwrite((loaded >= lower_ts) & (loaded < upper_ts))
+        written = (
+            spark.read.table(table).filter((loaded >= lower_ts) & (loaded < upper_ts)).count()
         )
     else:
         folder = f"{table_location(spark, table).rstrip('/')}/{_window_name(start, end)}"
         result.write.mode("overwrite").parquet(folder)
         spark.catalog.refreshTable(table)
-    written = (
-        spark.read.table(table)
-        .filter(
-            (F.col("FECHA_CARGA") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("FECHA_CARGA") < F.lit(end).cast("timestamp_ntz"))
-        )
-        .count()
-    )
+        written = spark.read.parquet(folder).count()
     log_table = f"{table}_windows"
     entry = spark.createDataFrame(
         [(start, end, day, written)], "window_start timestamp_ntz, window_end timestamp_ntz, as_of date, rows bigint"

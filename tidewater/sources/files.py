@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.functions.missing import MISSING_TOKENS
+from tidewater.functions.missing import MISSING_TOKENS, token_to_null
 
 
 def read_parquet(spark: SparkSession, uri: str) -> DataFrame:
@@ -68,11 +68,9 @@ def read_csv(
         .schema(text_schema)
         .csv(uri)
     )
-    tokens = list(null_tokens)
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        kept = F.when(~c.isin(tokens), c)
+        kept = token_to_null(f.name, null_tokens)
         if isinstance(f.dataType, StringType):
             cols.append(kept.alias(f.name))
         else:
