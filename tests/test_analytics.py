@@ -168,3 +168,17 @@ def test_models_meet_quality_bars(spark, sf_dir):
     assert joined.filter((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(joined)
     assert auc >= 0.55
+
+
+def test_defect_report_agrees_with_failure_rows(spark, sf_dir):
+    report = {r.rule: r for r in ij.installation_defect_report(spark, sf_dir).collect()}
+    assert len(report) == 7
+    fails = ij.validate_installations(spark, sf_dir)
+    brute = {
+        r.rule: (r.n, r.ids)
+        for r in fails.groupBy("rule").agg(F.count("*").alias("n"), F.count_distinct("id_instalacion").alias("ids")).collect()
+    }
+    total = ij.installations(spark, sf_dir).count()
+    for rule, r in report.items():
+        assert (r.failing_rows, r.failing_ids) == brute.get(rule, (0, 0))
+        assert r.total_rows == total

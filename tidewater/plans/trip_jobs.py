@@ -8,7 +8,7 @@ from tidewater.operators.dedupe import drop_exact_duplicates
 from tidewater.operators.profile import preview, profile_numeric
 from tidewater.plans import trips as tp
 from tidewater.plans.publishing import promote
-from tidewater.plans.validation import invalid_trips, tag_trips
+from tidewater.plans.validation import invalid_trips, valid_trips
 from tidewater.sinks.tables import ensure_namespace, namespace_of, replace_table
 from tidewater.sources.files import dataset, read_parquet
 
@@ -64,8 +64,7 @@ def invalid_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     t, z = trips(spark, data_dir), zones(spark, data_dir)
     for table in (QUARANTINE_TRIPS, CLEAN_TRIPS):
         ensure_namespace(spark, namespace_of(table))
-    tagged = tag_trips(t, z)
-    replace_table(tagged.filter("size(broken_rules) = 0").drop("broken_rules"), CLEAN_TRIPS)
+    replace_table(valid_trips(t, z), CLEAN_TRIPS)
     return replace_table(invalid_trips(t, z), QUARANTINE_TRIPS)
 
 

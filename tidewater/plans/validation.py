@@ -1,9 +1,10 @@
 """Field rules for raw installations and trip records, and quarantine splits.
 
-A rule set is an ordered list of (name, predicate) pairs. Tagging adds an
-array of the names of the rules a row breaks; exploding it gives one row per
-(row, broken rule), and an empty array marks a clean row. All predicates are
-built-in expressions evaluated in one projection.
+A rule set is an ordered list of (name, predicate) pairs. Failures are one
+row per (row, broken rule): every row explodes into its candidate rule names
+(NULL where the rule holds) and the NULLs are filtered out. A clean row is one
+where no predicate is true. All of it is built-in expressions in whole-stage
+generated code, with no higher-order functions.
 """
 
 from __future__ import annotations
@@ -45,10 +46,26 @@ def installation_rules(known_city: Column) -> list[tuple[str, Column]]:
     ]
 
 
-def tag_rules(df: DataFrame, rules: list[tuple[str, Column]], column: str = "broken_rules") -> DataFrame:
-    """Add ``column``: the names of the rules each row breaks, in rule order."""
-    names = [F.when(F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in rules]
-    return df.withColumn(column, F.filter(F.array(*names), lambda x: x.isNotNull()))
+def broken_rule(rules: list[tuple[str, Column]]) -> Column:
+    """One generated row per rule: the rule's name where it is broken, else NULL."""
+    return F.explode(F.array(*[F.when(F.coalesce(p, F.lit(False)), F.lit(n)) for n, p in rules]))
+
+
+def breaks_any(rules: list[tuple[str, Column]]) -> Column:
+    """True where the row breaks at least one rule."""
+    flags = [F.coalesce(p, F.lit(False)) for _, p in rules]
+    out = flags[0]
+    for f in flags[1:]:
+        out = out | f
+    return out
+
+
+def failures(df: DataFrame, columns: list[str], rules: list[tuple[str, Column]]) -> DataFrame:
+    """``columns`` of every (row, broken rule) pair, plus ``rule``."""
+    return (
+        df.select(*[F.col(f"`{c}`") for c in columns], broken_rule(rules).alias("rule"))
+        .filter(F.col("rule").isNotNull())
+    )
 
 
 def with_known_city(raw: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -62,41 +79,34 @@ def with_known_city(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 def installation_failures(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per (raw installation row, rule it breaks): the row's columns plus ``rule``."""
     checked = with_known_city(raw, lookup)
-    tagged = tag_rules(checked, installation_rules(F.col("__known_city")))
-    return tagged.select(
-        *[F.col(c) for c in raw.columns], F.explode("broken_rules").alias("rule")
-    )
+    return failures(checked, raw.columns, installation_rules(F.col("__known_city")))
 
 
 def defect_report(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per rule: failing rows, failing distinct ids and the total row count.
 
-    Every rule is listed even when nothing fails: the per-rule counts are one
-    global aggregate (conditional counts and distinct counts), unpivoted with
-    ``inline``.
+    The failures are the narrow (id, rule) rows of :func:`failures`, grouped
+    per rule with a distinct count of ids. Every rule is listed even when
+    nothing fails: the rule names are laid over the one-row total with
+    ``inline`` and the per-rule counts are joined to them.
     """
     checked = with_known_city(raw, lookup)
     rules = installation_rules(F.col("__known_city"))
-    flags = checked.select(
-        "id_instalacion", *[F.coalesce(p, F.lit(False)).alias(f"__r{i}") for i, (_, p) in enumerate(rules)]
+    per_rule = failures(checked, ["id_instalacion"], rules).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("failing_rows"),
+        F.count_distinct("id_instalacion").alias("failing_ids"),
     )
-    aggs = [F.count(F.lit(1)).alias("__total")]
-    for i in range(len(rules)):
-        aggs += [
-            F.count(F.when(F.col(f"__r{i}"), 1)).alias(f"__rows{i}"),
-            F.count_distinct(F.when(F.col(f"__r{i}"), F.col("id_instalacion"))).alias(f"__ids{i}"),
-        ]
-    stats = flags.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("rule"),
-            F.col(f"__rows{i}").cast("bigint").alias("failing_rows"),
-            F.col(f"__ids{i}").cast("bigint").alias("failing_ids"),
-            F.col("__total").cast("bigint").alias("total_rows"),
+    listed = raw.agg(F.count(F.lit(1)).alias("total_rows")).select(
+        F.inline(
+            F.array(*[F.struct(F.lit(n).alias("rule"), F.col("total_rows")) for n, _ in rules])
         )
-        for i, (name, _) in enumerate(rules)
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+    )
+    return listed.join(per_rule, "rule", "left").select(
+        "rule",
+        F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"),
+        F.coalesce("failing_ids", F.lit(0)).cast("bigint").alias("failing_ids"),
+        F.col("total_rows").cast("bigint").alias("total_rows"),
+    )
 
 
 def trip_micros() -> Column:
@@ -135,28 +145,28 @@ def trip_rules(pickup_known: Column, dropoff_known: Column) -> list[tuple[str, C
     ]
 
 
-def tag_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips with ``broken_rules``: the validity rules each record breaks."""
+def _with_zone_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ids = broadcast_if_small(zones.select(F.col("zone_id")).distinct())
     pu = ids.select(F.col("zone_id").alias("__pu"), F.lit(True).alias("__pu_known"))
     do = ids.select(F.col("zone_id").alias("__do"), F.lit(True).alias("__do_known"))
-    joined = (
+    return (
         trips.join(pu, trips["pickup_zone"] == pu["__pu"], "left")
         .join(do, trips["dropoff_zone"] == do["__do"], "left")
     )
-    rules = trip_rules(
+
+
+def _trip_rules() -> list[tuple[str, Column]]:
+    return trip_rules(
         F.coalesce(F.col("__pu_known"), F.lit(False)), F.coalesce(F.col("__do_known"), F.lit(False))
     )
-    return tag_rules(joined, rules).select(*[F.col(c) for c in trips.columns], "broken_rules")
 
 
 def invalid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per (trip record, rule it breaks): all trip columns plus ``rule``."""
-    tagged = tag_trips(trips, zones)
-    return tagged.select(*trips.columns, F.explode("broken_rules").alias("rule"))
+    return failures(_with_zone_flags(trips, zones), trips.columns, _trip_rules())
 
 
 def valid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip records that break no rule."""
-    tagged = tag_trips(trips, zones)
-    return tagged.filter(F.size("broken_rules") == 0).select(*trips.columns)
+    flagged = _with_zone_flags(trips, zones)
+    return flagged.filter(~breaks_any(_trip_rules())).select(*[F.col(f"`{c}`") for c in trips.columns])
