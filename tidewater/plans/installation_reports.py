@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import text_to_date
 from tidewater.functions.numbers import text_to_int_or_default
+from tidewater.operators.sequence import with_next
 
 
 def per_city_month(current: DataFrame) -> DataFrame:
@@ -154,26 +155,22 @@ def status_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each installation's versions.
 
     Versions are the distinct (id, load time) rows, so re-deliveries collapse
-    before the window. ``valid_to`` is the next version's load time. Rows are
-    hash-partitioned by id once; that partitioning serves both the
-    de-duplication on (id, load time) and the window over id, so the plan has
-    a single shuffle.
+    (an aggregate with a partial step, hashed on id and load time) before the
+    next load time of the same id is found with :func:`with_next`, which
+    splits any id with a very large number of versions across tasks.
     """
-    versions = (
-        raw.select("id_instalacion", "estado", "fecha_terminacion", "valor_mensual", "fecha_carga")
-        .repartition("id_instalacion")
-        .dropDuplicates(["id_instalacion", "fecha_carga"])
-    )
-    by_id = Window.partitionBy("id_instalacion").orderBy("fecha_carga")
-    nxt = F.lead("fecha_carga").over(by_id)
-    return versions.select(
+    versions = raw.select(
+        "id_instalacion", "estado", "fecha_terminacion", "valor_mensual", "fecha_carga"
+    ).dropDuplicates(["id_instalacion", "fecha_carga"])
+    nexted = with_next(versions, "id_instalacion", "fecha_carga", "valid_to")
+    return nexted.select(
         "id_instalacion",
         "estado",
         "fecha_terminacion",
         "valor_mensual",
         F.col("fecha_carga").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
