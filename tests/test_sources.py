@@ -58,3 +58,41 @@ def test_typed_read_keeps_duplicates_and_nulls(spark):
     out = read_typed(spark, os.path.join(folder, "t"), SCHEMA)
     assert out.schema == SCHEMA
     assert sorted(out.collect(), key=str) == sorted([(1, "x", None), (1, "x", None), (None, None, 3.0)], key=str)
+
+
+def test_paged_records_read_every_page(spark):
+    import json
+
+    from pyspark.sql.types import ArrayType
+
+    from tidewater.sources.paged import read_paged_records
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up records for the test, three pages of an open-data style API
+    records = [
+        {"cod_mpio": f"{i:05d}", "nom_mpio": f"TOWN {i}", "latitud": " 3,45" if i == 4 else "3.4",
+         "geo": {"type": "Point", "coordinates": [-76.5, 3.4]}}
+        for i in range(7)
+    ]
+    del records[2]["nom_mpio"]
+    for page in range(3):
+        with open(os.path.join(folder, f"page-{page}.json"), "w", encoding="utf-8") as fh:
+            json.dump(records[page * 3:(page + 1) * 3], fh)
+    schema = StructType(
+        [
+            StructField("cod_mpio", StringType(), True),
+            StructField("nom_mpio", StringType(), True),
+            StructField("latitud", StringType(), True),
+            StructField(
+                "geo",
+                StructType([StructField("type", StringType(), True), StructField("coordinates", ArrayType(DoubleType()), True)]),
+                True,
+            ),
+        ]
+    )
+    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=3, records=7)
+    assert df.rdd.getNumPartitions() == 3
+    rows = sorted(df.collect())
+    assert len(rows) == 7
+    assert rows[2].nom_mpio is None and rows[4].latitud == " 3,45"
+    assert rows[0].geo.coordinates == [-76.5, 3.4]
