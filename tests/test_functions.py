@@ -80,3 +80,9 @@ def test_stamp_load_date_is_one_literal(spark):
     df = stamp_load_date(spark.range(3), dt.date(2024, 5, 1))
     assert df.columns[-1] == "f_actual"
     assert {r[0] for r in df.select("f_actual").collect()} == {dt.date(2024, 5, 1)}
+
+
+def test_serial_from_a_double_column(spark, ansi):
+    df = spark.createDataFrame([(float("nan"),), (12.7,), (None,), (3.0e9,)], "s double")
+    got = [r[0] for r in df.select(text_to_int_or_default(F.col("s"), 0)).collect()]
+    assert got == [0, 12, 0, None]

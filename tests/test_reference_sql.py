@@ -71,3 +71,18 @@ def test_job_matches_reference_sql(spark, duck, sf_dir, job, sql):
 def test_bronze_and_gold_reconcile(spark, sf_dir):
     r = ij.reconcile_bronze_gold(spark, sf_dir).collect()[0]
     assert r.only_in_bronze == 0 and r.only_in_gold == 0 and r.bronze_rows == r.gold_rows > 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(ij.clean_installations, isql.CLEAN_INSTALLATIONS_SQL), (ij.enrich_installations, isql.ENRICHED_INSTALLATIONS_SQL)],
+    ids=["clean_installations", "enrich_installations"],
+)
+def test_cleaning_is_the_same_without_ansi(spark, duck, sf_dir, job, sql):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = as_bag(job(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == as_bag(duck.execute(sql).fetchall())
