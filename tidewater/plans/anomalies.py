@@ -4,8 +4,11 @@ from those of similar trips.
 Similar trips are those on the same route (pickup and dropoff zone); a route
 with too few trips is compared with all trips from its pickup zone instead.
 For each measure the route's median and inter-quartile range come from
-mergeable quantile sketches (one grouped aggregate with a partial step, so a
-hot route is summarised per task before the shuffle). A trip's robust z-score
+mergeable quantile sketches; one rollup aggregate with a partial step yields
+both the route and the pickup-zone levels, so a hot route is summarised per
+task before the shuffle and the trips are scanned once for the statistics.
+That aggregate (at most one row per zone pair) is cached, so the size checks
+before broadcasting and the joins read it instead of recomputing it. A trip's robust z-score
 on a measure is its distance from the median in units of the spread, and its
 anomaly score is the root mean square of those z-scores. The per-route table
 has at most one row per zone pair and is broadcast only after its size is
@@ -41,18 +44,25 @@ def _measures(trips: DataFrame) -> DataFrame:
     )
 
 
-def _stats(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias(f"{prefix}_n")]
+def _stats(df: DataFrame) -> DataFrame:
+    """Route and pickup-zone statistics from one rollup aggregate over the trips."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level")]
     for m in MEASURES:
-        aggs.append(F.percentile_approx(f"m_{m}", [0.25, 0.5, 0.75], ACCURACY).alias(f"{prefix}_{m}_q"))
-    return df.groupBy(*keys).agg(*aggs)
+        aggs.append(F.percentile_approx(f"m_{m}", [0.25, 0.5, 0.75], ACCURACY).alias(f"{m}_q"))
+    return df.rollup("pickup_zone", "dropoff_zone").agg(*aggs).filter(F.col("level") < 3)
+
+
+def _level(stats: DataFrame, level: int, keys: list[str], prefix: str) -> DataFrame:
+    cols = [F.col("n").alias(f"{prefix}_n")] + [F.col(f"{m}_q").alias(f"{prefix}_{m}_q") for m in MEASURES]
+    return stats.filter(F.col("level") == level).select(*keys, *cols)
 
 
 def route_anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every trip with per-measure robust z-scores and an overall ``anomaly_score``."""
     measured = _measures(trips)
-    route = broadcast_if_small(_stats(measured, ["pickup_zone", "dropoff_zone"], "r"))
-    zone = broadcast_if_small(_stats(measured, ["pickup_zone"], "z"))
+    stats = _stats(measured).cache()
+    route = broadcast_if_small(_level(stats, 0, ["pickup_zone", "dropoff_zone"], "r"))
+    zone = broadcast_if_small(_level(stats, 1, ["pickup_zone"], "z"))
     joined = measured.join(route, ["pickup_zone", "dropoff_zone"], "left").join(zone, ["pickup_zone"], "left")
     use_route = F.coalesce(F.col("r_n"), F.lit(0)) >= MIN_ROUTE_TRIPS
     zs = []
