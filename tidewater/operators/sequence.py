@@ -50,11 +50,15 @@ def with_next(
     """``df`` plus ``out``: the next greater-or-later ``order`` value of the same ``key``.
 
     ``order`` values must be distinct within a key. The row counts per key are
-    one aggregate with a partial step; the (few) hot keys are broadcast after
-    a size check to split the rows into the two paths.
+    one aggregate with a partial step; when no key is hot the plain window is
+    used, otherwise the (few) hot keys are broadcast after a size check to
+    split the rows into the two paths.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = broadcast_if_small(counts.filter(F.col("__rows") > hot_rows).select(key))
+    hot = counts.filter(F.col("__rows") > hot_rows).select(key)
+    if hot.isEmpty():
+        return _window_next(df, key, order, out)
+    hot = broadcast_if_small(hot)
     normal = df.join(hot, key, "left_anti")
     split = df.join(hot, key, "left_semi")
     n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

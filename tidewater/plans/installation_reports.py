@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import text_to_date
 from tidewater.functions.numbers import text_to_int_or_default
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.sequence import with_next
 
 
@@ -198,8 +197,9 @@ def serial_groups(latest_raw: DataFrame) -> DataFrame:
     their serials are equal and the components are the serial groups: no
     iterative graph search is needed. The group size and smallest id are an
     aggregate with a partial step (a hot serial is reduced map-side); the ids
-    are joined back to their group's row, broadcast when the groups are few
-    enough, otherwise shuffled, where adaptive execution splits a skewed serial.
+    are joined back to their group's row. Adaptive execution measures the
+    groups after their shuffle: few groups turn the join into a broadcast, many
+    keep it shuffled, and a skewed serial's partition is split.
     """
     nodes = latest_raw.select(
         "id_instalacion", text_to_int_or_default(F.col("serial"), 0).alias("serial")
@@ -212,7 +212,7 @@ def serial_groups(latest_raw: DataFrame) -> DataFrame:
         )
         .filter(F.col("component_size") >= 2)
     )
-    return nodes.join(broadcast_if_small(groups), "serial").select(
+    return nodes.join(groups, "serial").select(
         "id_instalacion", "component_id", F.col("component_size").cast("bigint")
     )
 
