@@ -22,7 +22,9 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     Rows tied on (key, order_col) must be identical, which holds for
     re-delivered loads. ``max_by`` is an aggregate with a partial step, so a
     hot key is reduced on the map side instead of being sorted in one task as a
-    window over the key would be.
+    window over the key would be. Every column of ``df`` travels inside the
+    aggregate, where Spark cannot prune it: select only the columns a report
+    needs before calling this.
     """
     others = [c for c in df.columns]
     picked = df.groupBy(key).agg(

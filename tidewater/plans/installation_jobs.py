@@ -139,7 +139,10 @@ def top_cities_by_installations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_installation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_summary(inst.latest_installations(installations(spark, data_dir)))
+    needed = installations(spark, data_dir).select(
+        "id_instalacion", "id_cliente", "fecha_instalacion", "fecha_terminacion", "valor_mensual", "fecha_carga"
+    )
+    return reports.customer_summary(inst.latest_installations(needed))
 
 
 def installation_geo_grid(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -155,7 +158,8 @@ def late_installation_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_serial_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.serial_groups(inst.latest_installations(installations(spark, data_dir)))
+    needed = installations(spark, data_dir).select("id_instalacion", "serial", "fecha_carga")
+    return reports.serial_groups(inst.latest_installations(needed))
 
 
 def validate_installations(spark: SparkSession, data_dir: str) -> DataFrame:
