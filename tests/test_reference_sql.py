@@ -34,6 +34,9 @@ CASES = [
     (ij.late_installation_loads, isql.LATE_INSTALLATION_LOADS_SQL),
     (ij.shared_serial_components, isql.SHARED_SERIAL_COMPONENTS_SQL),
     (ij.technician_workload, isql.TECHNICIAN_WORKLOAD_SQL),
+    (ij.validate_installations, isql.VALIDATE_INSTALLATIONS_SQL),
+    (ij.installation_defect_report, isql.INSTALLATION_DEFECT_REPORT_SQL),
+    (ij.profile_installations, isql.PROFILE_COLUMNS_SQL),
     (lj.clean_municipalities, isql.CLEAN_MUNICIPALITIES_SQL),
     (lj.cast_coordinates, isql.CAST_COORDINATES_SQL),
     (lj.drop_columns, isql.DROP_COLUMNS_SQL),

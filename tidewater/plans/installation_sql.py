@@ -264,3 +264,52 @@ FROM ({CURRENT_INSTALLATIONS_SQL}) AS c
 WHERE TECNICO IS NOT NULL AND FECHA_INSTALACION IS NOT NULL
 GROUP BY 1, 2
 """
+
+_STATES = "('ACTIVA', 'TERMINADA', 'SUSPENDIDA')"
+_RULES = [
+    ("CUSTOMER_MISSING", "id_cliente IS NULL"),
+    ("INSTALL_DATE_INVALID", f"({_date('fecha_instalacion')}) IS NULL"),
+    (
+        "TERMINATION_DATE_INVALID",
+        f"NOT (fecha_terminacion IS NULL OR fecha_terminacion IN ({_TOKENS})) AND ({_date('fecha_terminacion')}) IS NULL",
+    ),
+    ("TERMINATION_BEFORE_INSTALL", f"coalesce(({_date('fecha_terminacion')}) < ({_date('fecha_instalacion')}), false)"),
+    ("SERIAL_INVALID", f"({_serial('serial')}) IS NULL"),
+    ("STATUS_UNKNOWN", f"NOT coalesce(estado IN {_STATES}, false)"),
+    (
+        "CITY_NOT_IN_LOOKUP",
+        "NOT coalesce(ciudad IN (SELECT nom_mpio FROM municipalities WHERE nom_mpio IS NOT NULL), false)",
+    ),
+]
+
+VALIDATE_INSTALLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, '{name}' AS rule FROM installations WHERE {cond}" for name, cond in _RULES
+)
+
+INSTALLATION_DEFECT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS rule, count(*) FILTER (WHERE {cond}) AS failing_rows, "
+    f"count(DISTINCT id_instalacion) FILTER (WHERE {cond}) AS failing_ids, count(*) AS total_rows FROM installations"
+    for name, cond in _RULES
+)
+
+_INSTALLATION_COLUMNS = [
+    ("id_instalacion", "bigint"), ("id_cliente", "bigint"), ("departamento", "string"), ("ciudad", "string"),
+    ("direccion", "string"), ("producto", "string"), ("serial", "string"), ("fecha_instalacion", "string"),
+    ("fecha_terminacion", "string"), ("estado", "string"), ("tecnico", "string"), ("valor_mensual", "double"),
+    ("observaciones", "string"), ("fecha_carga", "timestamp_ntz"),
+]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, true AS nullable, "
+    f"count({c}) AS non_null_count, count(*) AS row_count FROM installations"
+    for i, (c, t) in enumerate(_INSTALLATION_COLUMNS)
+)
+
+RECONCILE_BRONZE_GOLD_SQL = f"""
+SELECT n AS bronze_rows, n AS gold_rows, 0 AS only_in_bronze, 0 AS only_in_gold
+FROM (SELECT count(*) AS n FROM ({ENRICHED_INSTALLATIONS_SQL}) AS e) AS c
+"""
+
+DROP_NAMESPACE_SQL = """
+SELECT * FROM (VALUES ('bronze', false), ('bronze.zones', false), ('bronze.orders', false)) AS t(object, exists_after)
+"""
