@@ -238,24 +238,8 @@ d AS (SELECT a.cod_mpio, b.cod_mpio AS neighbor_cod_mpio,
 SELECT * FROM d WHERE distance_km <= 25.0
 """
 
-SCAN_CSV_INSTALLATIONS_SQL = f"""
-SELECT * REPLACE (
-  {_token_null('departamento')} AS departamento, {_token_null('ciudad')} AS ciudad,
-  {_token_null('direccion')} AS direccion, {_token_null('producto')} AS producto,
-  {_token_null('serial')} AS serial, {_token_null('fecha_instalacion')} AS fecha_instalacion,
-  {_token_null('fecha_terminacion')} AS fecha_terminacion, {_token_null('estado')} AS estado,
-  {_token_null('tecnico')} AS tecnico, {_token_null('observaciones')} AS observaciones)
-FROM installations
-"""
 
-SCAN_JSON_MUNICIPALITIES_SQL = "SELECT * FROM municipalities"
 
-CITY_DAILY_COUNTS_SQL = f"""
-SELECT CIUDAD, FECHA_INSTALACION AS day, count(*) AS rows
-FROM ({CLEAN_INSTALLATIONS_SQL}) AS c
-WHERE CIUDAD IS NOT NULL AND FECHA_INSTALACION IS NOT NULL
-GROUP BY 1, 2
-"""
 
 TECHNICIAN_WORKLOAD_SQL = f"""
 SELECT TECNICO, CAST(date_trunc('month', FECHA_INSTALACION) AS DATE) AS month, count(*) AS installations,
@@ -310,6 +294,3 @@ SELECT n AS bronze_rows, n AS gold_rows, 0 AS only_in_bronze, 0 AS only_in_gold
 FROM (SELECT count(*) AS n FROM ({ENRICHED_INSTALLATIONS_SQL}) AS e) AS c
 """
 
-DROP_NAMESPACE_SQL = """
-SELECT * FROM (VALUES ('bronze', false), ('bronze.zones', false), ('bronze.orders', false)) AS t(object, exists_after)
-"""

@@ -118,18 +118,9 @@ WHERE customer_id IS NOT NULL
 GROUP BY 1
 """
 
-TRIPS_FROM_JULY_SQL = "SELECT * FROM trips WHERE pickup_at >= TIMESTAMP '2024-07-01'"
 
-TRIP_ZONES_SQL = "SELECT * FROM trip_zones"
 
-ORDERS_NOT_FROM_2023_SQL = f"""
-SELECT * FROM ({SCAN_TYPED_ORDERS_SQL}) AS s WHERE NOT coalesce(starts_with(order_date, '2023'), false)
-"""
 
-ZONE_HOURLY_TRIPS_SQL = """
-SELECT pickup_zone, date_trunc('hour', pickup_at) AS window_start, count(*) AS trips, sum(fare_amount) AS fare_total
-FROM trips GROUP BY 1, 2
-"""
 
 BOROUGH_FLOW_MATRIX_SQL = """
 SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips,
