@@ -61,3 +61,41 @@ def test_append_stream_refuses_batch_written_table(spark):
     with pytest.raises(NotAStreamTable):
         promote_stream(spark, landing, schema, table, ckpt)
     assert spark.table(table).count() == 1
+
+
+INSTALL_SCHEMA = (
+    "id_instalacion bigint, id_cliente bigint, departamento string, ciudad string, direccion string, "
+    "producto string, serial string, fecha_instalacion string, fecha_terminacion string, estado string, "
+    "tecnico string, valor_mensual double, observaciones string, fecha_carga timestamp"
+)
+
+
+def _installation(i, city, day, loaded, dept="VALLE DEL CAUCA"):
+    import datetime as dt
+
+    return (i, 100 + i, dept, city, "CALLE 1", "TELEVISION", "12345678", day, None, "ACTIVA", "TEC-0001",
+            1000.0, None, dt.datetime.fromisoformat(loaded))
+
+
+def test_running_counts_take_late_rows(spark):
+    from tidewater.streaming.jobs import city_daily_counts_stream
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, ckpt = os.path.join(root, "landing"), os.path.join(root, "ckpt")
+    ensure_namespace(spark, "t_stream")
+    table = "t_stream.city_days"
+    first = [
+        _installation(1, "PUERTO", "2020-01-05", "2020-01-06 10:00:00"),
+        _installation(2, "PUERTO", "5/1/2020", "2020-01-07 10:00:00"),
+        _installation(3, None, "2020-01-05", "2020-01-07 11:00:00"),
+        _installation(4, "LEJOS", "2020-01-05", "2020-01-07 12:00:00", dept="OTRO"),
+    ]
+    late = [_installation(5, "PUERTO", "2020-01-05", "2024-06-01 09:00:00"), _installation(6, "NUEVA", "NaN", "2024-06-02 09:00:00")]
+    spark.createDataFrame(first, INSTALL_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    schema = spark.read.parquet(landing).schema
+    await_and_refresh(spark, city_daily_counts_stream(spark, landing, schema, table, ckpt), table)
+    spark.createDataFrame(late, INSTALL_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    await_and_refresh(spark, city_daily_counts_stream(spark, landing, schema, table, ckpt), table)
+    import datetime as dt
+
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("PUERTO", dt.date(2020, 1, 5), 3)]

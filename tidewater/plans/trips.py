@@ -119,16 +119,12 @@ def heavy_hitters(trips: DataFrame, column: str = "pickup_zone", share: float =
     """Values of ``column`` holding at least ``share`` of all rows, with their counts.
 
     Zone ids form a small domain, so the counts are exact: a grouped count with
-    a map-side partial step. The total is summed over the grouped counts (one
-    row per zone), not over the trips again.
+    a map-side partial step. The total row count comes first (Parquet answers
+    it from file metadata) and the threshold is applied as a literal.
     """
+    total = trips.count()
     counts = trips.groupBy(column).agg(F.count(F.lit(1)).alias("est_trips"))
-    total = F.sum("est_trips").over(Window.partitionBy())
-    return (
-        counts.withColumn("__n", total)
-        .filter(F.col("est_trips") >= F.lit(share) * F.col("__n"))
-        .select(column, "est_trips")
-    )
+    return counts.filter(F.col("est_trips") >= F.lit(share * total))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
