@@ -86,3 +86,9 @@ def test_serial_from_a_double_column(spark, ansi):
     df = spark.createDataFrame([(float("nan"),), (12.7,), (None,), (3.0e9,)], "s double")
     got = [r[0] for r in df.select(text_to_int_or_default(F.col("s"), 0)).collect()]
     assert got == [0, 12, 0, None]
+
+
+def test_iso_only_dates(spark, ansi):
+    values = ["2024-03-05", "5/3/2024", "2024-3-5 10:11"]
+    got = _apply(spark, values, lambda c: text_to_date(c, day_first=False))
+    assert got == [dt.date(2024, 3, 5), None, dt.date(2024, 3, 5)]

@@ -24,11 +24,14 @@ ISO_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 DAY_FIRST_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def text_to_date(c: Column) -> Column:
-    """Parse one date column by the rule in the module docstring."""
+def text_to_date(c: Column, day_first: bool = True) -> Column:
+    """Parse one date column by the rule in the module docstring.
+
+    With ``day_first=False`` only the ISO form is accepted.
+    """
     t = strip_spaces(c.cast("string"))
     iso = t.rlike(ISO_DATE_TEXT)
-    dmy = t.rlike(DAY_FIRST_DATE_TEXT)
+    dmy = t.rlike(DAY_FIRST_DATE_TEXT) if day_first else F.lit(False)
     year = F.when(iso, F.regexp_extract(t, ISO_DATE_TEXT, 1)).when(
         dmy, F.regexp_extract(t, DAY_FIRST_DATE_TEXT, 3)
     )
@@ -42,9 +45,11 @@ def text_to_date(c: Column) -> Column:
     return F.when(iso | dmy, F.try_to_date(padded, "yyyy-MM-dd"))
 
 
-def normalize_dates(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+def normalize_dates(
+    df: DataFrame, columns: list[str] | tuple[str, ...], day_first: bool = True
+) -> DataFrame:
     """Replace each named text column by its parsed date, in one projection."""
-    return df.withColumns({c: text_to_date(F.col(c)) for c in columns})
+    return df.withColumns({c: text_to_date(F.col(c), day_first) for c in columns})
 
 
 def iso_day_prefix(c: Column) -> Column:
