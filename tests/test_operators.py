@@ -37,11 +37,17 @@ def test_lookup_join_semantics(spark):
 
 
 def test_lookup_join_without_broadcast_gives_same_rows(spark):
-    facts = spark.createDataFrame([(i, "A" if i % 3 else "B") for i in range(30)], "id int, city string")
-    lookup = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "name string, lat double")
+    rows = [(i, "A" if i % 3 else "B") for i in range(300)] + [(7, "A")] * 50 + [(8, None), (9, "Z")]
+    facts = spark.createDataFrame(rows, "id int, city string").repartition(5)
+    lookup = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("B", 2.5), (None, 0.0)], "name string, lat double")
     small = lookup_join(facts, lookup, "city", "name", ["lat"])
-    shuffled = lookup_join(facts, lookup, "city", "name", ["lat"], max_broadcast_rows=0)
-    assert sorted(small.collect()) == sorted(shuffled.collect())
+    salted = lookup_join(facts, lookup, "city", "name", ["lat"], max_broadcast_rows=0, salts=4)
+    assert salted.columns == ["id", "city", "lat"]
+    assert sorted(small.collect()) == sorted(salted.collect())
+    missed_small = unmatched_rows(facts, lookup, "city", "name")
+    missed_salted = unmatched_rows(facts, lookup, "city", "name", max_broadcast_rows=0, salts=4)
+    assert sorted(missed_small.collect(), key=str) == sorted(missed_salted.collect(), key=str)
+    assert missed_salted.columns == ["id", "city"]
 
 
 def test_exact_duplicates_null_equals_null(spark):
