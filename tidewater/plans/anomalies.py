@@ -4,8 +4,8 @@ from those of similar trips.
 Similar trips are those on the same route (pickup and dropoff zone); a route
 with too few trips is compared with all trips from its pickup zone instead.
 For each measure the route's median and inter-quartile range come from
-mergeable quantile sketches; one rollup aggregate with a partial step yields
-both the route and the pickup-zone levels, so a hot route is summarised per
+mergeable quantile sketches; one grouping-sets aggregate with a partial step
+yields both the route and the pickup-zone levels, so a hot route is summarised per
 task before the shuffle and the trips are scanned once for the statistics.
 That aggregate (at most one row per zone pair) is cached, so the size checks
 before broadcasting and the joins read it instead of recomputing it. A trip's robust z-score
@@ -45,11 +45,12 @@ def _measures(trips: DataFrame) -> DataFrame:
 
 
 def _stats(df: DataFrame) -> DataFrame:
-    """Route and pickup-zone statistics from one rollup aggregate over the trips."""
+    """Route and pickup-zone statistics from one grouping-sets aggregate over the trips."""
     aggs = [F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level")]
     for m in MEASURES:
         aggs.append(F.percentile_approx(f"m_{m}", [0.25, 0.5, 0.75], ACCURACY).alias(f"{m}_q"))
-    return df.rollup("pickup_zone", "dropoff_zone").agg(*aggs).filter(F.col("level") < 3)
+    sets = [["pickup_zone", "dropoff_zone"], ["pickup_zone"]]
+    return df.groupingSets(sets, "pickup_zone", "dropoff_zone").agg(*aggs)
 
 
 def _level(stats: DataFrame, level: int, keys: list[str], prefix: str) -> DataFrame:
