@@ -36,10 +36,12 @@ UNMATCHED_TABLE = "quarantine.clientes_inst_unmatched"
 
 
 def installations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw installation rows as landed."""
     return dataset(spark, data_dir, "installations")
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipality register as delivered."""
     return dataset(spark, data_dir, "municipalities")
 
 
@@ -115,30 +117,37 @@ def profile_installations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current installations: latest version per id, cleaned, one department."""
     return inst.current_installations(installations(spark, data_dir))
 
 
 def installations_per_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current installations and distinct customers per city and installation month."""
     return reports.per_city_month(current(spark, data_dir))
 
 
 def active_installations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current installations in service on each day of 2015-2024, per product."""
     return reports.active_per_day(current(spark, data_dir))
 
 
 def installation_tenure_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ended current installations lasted, per product."""
     return reports.tenure_by_product(current(spark, data_dir))
 
 
 def product_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of a city's current installations."""
     return reports.product_mix(current(spark, data_dir))
 
 
 def top_cities_by_installations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cities with the most current installations."""
     return reports.top_cities(current(spark, data_dir), 10)
 
 
 def customer_installation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: installations, active ones, first and last dates, fees in force."""
     needed = installations(spark, data_dir).select(
         "id_instalacion", "id_cliente", "fecha_instalacion", "fecha_terminacion", "valor_mensual", "fecha_carga"
     )
@@ -146,18 +155,22 @@ def customer_installation_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def installation_geo_grid(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Enriched rows and distinct installations per tenth-of-a-degree cell."""
     return reports.geo_grid(enriched_rows(spark, data_dir, as_of))
 
 
 def installation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every installation version, from its loads."""
     return reports.status_history(installations(spark, data_dir))
 
 
 def late_installation_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded more than 30 days after the installation date."""
     return reports.late_loads(installations(spark, data_dir), 30)
 
 
 def shared_serial_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installations grouped by a device serial they share."""
     needed = installations(spark, data_dir).select("id_instalacion", "serial", "fecha_carga")
     return reports.serial_groups(inst.latest_installations(needed))
 

@@ -13,6 +13,7 @@ from tidewater.sources.files import dataset
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipality register as delivered."""
     return dataset(spark, data_dir, "municipalities")
 
 

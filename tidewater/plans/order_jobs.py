@@ -14,6 +14,7 @@ RAW_SALES_TABLE = "sales.sales_data_raw"
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales rows under the declared all-nullable schema."""
     return read_typed(spark, f"{data_dir.rstrip('/')}/shop_orders.parquet", orders.SALES_SCHEMA)
 
 
@@ -28,10 +29,12 @@ def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows, orders, units and revenue of the distinct sales rows."""
     return orders.daily_revenue(sales(spark, data_dir))
 
 
 def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: orders, units, revenue and first and last order day."""
     return orders.buyer_totals(sales(spark, data_dir))
 
 

@@ -20,14 +20,17 @@ CLEAN_TRIPS = "silver.yellowtrip_valid"
 
 
 def trips_uri(data_dir: str) -> str:
+    """Location of the trip Parquet data in the folder."""
     return f"{data_dir.rstrip('/')}/trips.parquet"
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip records with the schema their files declare."""
     return read_parquet(spark, trips_uri(data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi zone table."""
     return dataset(spark, data_dir, "trip_zones")
 
 
@@ -69,30 +72,37 @@ def invalid_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_with_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with pickup and dropoff borough and zone names."""
     return tp.with_zone_names(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def trips_daily_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips, passengers and amounts per pickup zone, with names."""
     return tp.daily_by_zone(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def trips_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, median duration and distance by weekday and pickup hour."""
     return tp.hourly_profile(trips(spark, data_dir))
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts and mean amount per pickup-to-dropoff zone pair."""
     return tp.flow_matrix(trips(spark, data_dir))
 
 
 def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tipped share and mean tip percentage per payment type and month."""
     return tp.tip_rate(trips(spark, data_dir))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount and duration percentiles per pickup zone."""
     return tp.zone_quantiles(trips(spark, data_dir))
 
 
 def heavy_hitter_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones holding at least one percent of all trips."""
     return tp.heavy_hitters(trips(spark, data_dir), "pickup_zone", 0.01)
 
 
@@ -112,18 +122,21 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a fare model trained on valid trips before December."""
     from tidewater.plans.models import fare_model_report
 
     return fare_model_report(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC area of a tip model for card trips."""
     from tidewater.plans.models import tip_model_report
 
     return tip_model_report(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip scored against similar trips on its route."""
     from tidewater.plans.anomalies import route_anomaly_scores
 
     return route_anomaly_scores(trips(spark, data_dir), zones(spark, data_dir))

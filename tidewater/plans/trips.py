@@ -13,6 +13,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def trip_minutes() -> F.Column:
+    """Minutes from pickup to dropoff, free of time-zone shifts."""
     return trip_micros() / F.lit(60_000_000.0)
 
 

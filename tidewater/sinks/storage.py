@@ -46,12 +46,14 @@ def claim(spark: SparkSession, uri: str) -> str:
 
 
 def is_own(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` lies in a folder this process created."""
     q = qualify(spark, uri)
     with _lock:
         return any(q == c or q.startswith(c + "/") for c in _created)
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists."""
     fs, path = _fs_path(spark, uri)
     return bool(fs.exists(path))
 
@@ -80,5 +82,6 @@ def remove_own(spark: SparkSession, uri: str) -> bool:
 
 
 def mkdirs(spark: SparkSession, uri: str) -> None:
+    """Create the folder ``uri`` and its parents."""
     fs, path = _fs_path(spark, uri)
     fs.mkdirs(path)

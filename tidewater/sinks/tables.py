@@ -54,15 +54,18 @@ def uses_native_writer(spark: SparkSession, name: str) -> bool:
 
 
 def namespace_of(name: str) -> str:
+    """The namespace part of a table name."""
     parts = _parts(name)
     return ".".join(parts[:-1])
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows table ``name``."""
     return spark.catalog.tableExists(name)
 
 
 def namespace_exists(spark: SparkSession, namespace: str) -> bool:
+    """Whether the catalog knows ``namespace``."""
     return spark.catalog.databaseExists(namespace)
 
 
@@ -85,6 +88,7 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def namespace_location(spark: SparkSession, namespace: str) -> str:
+    """The root folder of ``namespace``."""
     rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED {namespace}").collect()
     for r in rows:
         key = (r[0] or "").strip().lower()
@@ -94,6 +98,7 @@ def namespace_location(spark: SparkSession, namespace: str) -> str:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The folder table ``name`` currently reads."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     for r in rows:
         if (r[0] or "").strip() == "Location":
@@ -102,6 +107,7 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def tables_in(spark: SparkSession, namespace: str) -> list[str]:
+    """Qualified names of the tables in ``namespace``."""
     return [f"{namespace}.{t.name}" for t in spark.catalog.listTables(namespace)]
 
 
