@@ -33,11 +33,17 @@ SCORE_FROM = dt.date(2022, 1, 1)
 MEDIAN_ACCURACY = 100_000
 
 
+
+def _ntz(moment: dt.datetime) -> F.Column:
+    """A wall-clock timestamp literal, free of any time-zone conversion."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     ts = F.col("pickup_at")
-    train = df.filter(ts < F.lit(TEST_FROM).cast("timestamp_ntz"))
+    train = df.filter(ts < _ntz(TEST_FROM))
     test = df.filter(
-        (ts >= F.lit(TEST_FROM).cast("timestamp_ntz")) & (ts < F.lit(TEST_UNTIL).cast("timestamp_ntz"))
+        (ts >= _ntz(TEST_FROM)) & (ts < _ntz(TEST_UNTIL))
     )
     return train, test
 

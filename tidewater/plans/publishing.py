@@ -31,6 +31,12 @@ from tidewater.sinks.tables import (
 log = logging.getLogger(__name__)
 
 
+
+def _ntz(moment: dt.datetime) -> F.Column:
+    """A wall-clock timestamp literal, free of any time-zone conversion."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def enrich_and_publish(
     installations: DataFrame,
     municipalities: DataFrame,
@@ -141,10 +147,10 @@ def enrich_window(
     day = resolve_as_of(spark, as_of)
     ts = F.col(LOAD_TIME)
     rows = installations.filter(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+        (ts >= _ntz(start)) & (ts < _ntz(end))
     )
     result = enrich_installations(rows, municipalities, day, department)
-    lower_ts, upper_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lower_ts, upper_ts = _ntz(start), _ntz(end)
     if uses_native_writer(spark, table):
         loaded = F.col("FECHA_CARGA")
         result.writeTo(table).overwrite((loaded >= lower_ts) & (loaded < upper_ts))
