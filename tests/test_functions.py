@@ -92,3 +92,16 @@ def test_iso_only_dates(spark, ansi):
     values = ["2024-03-05", "5/3/2024", "2024-3-5 10:11"]
     got = _apply(spark, values, lambda c: text_to_date(c, day_first=False))
     assert got == [dt.date(2024, 3, 5), None, dt.date(2024, 3, 5)]
+
+
+def test_name_mapping_refuses_collisions(spark):
+    from tidewater.functions.names import name_mapping
+
+    df = spark.createDataFrame([(1, 2)], "`a b` int, `A_B` int")
+    with pytest.raises(ColumnNameCollision):
+        name_mapping(df)
+    ok = spark.createDataFrame([(1, 2)], "` Fecha Carga ` int, `ciudad` int")
+    assert [tuple(r) for r in name_mapping(ok).orderBy("position").collect()] == [
+        (1, " Fecha Carga ", "FECHA_CARGA"),
+        (2, "ciudad", "CIUDAD"),
+    ]

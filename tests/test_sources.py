@@ -96,3 +96,19 @@ def test_paged_records_read_every_page(spark):
     assert len(rows) == 7
     assert rows[2].nom_mpio is None and rows[4].latitud == " 3,45"
     assert rows[0].geo.coordinates == [-76.5, 3.4]
+
+
+def test_paged_records_fail_on_a_missing_page(spark):
+    import json
+
+    import pytest
+
+    from tidewater.sources.paged import read_paged_records
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "page-0.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"id": 1}], fh)
+    schema = StructType([StructField("id", LongType(), True)])
+    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=1, pages=2)
+    with pytest.raises(Exception):
+        df.collect()
