@@ -11,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -126,33 +126,35 @@ def _category(c: F.Column) -> F.Column:
 
 
 def termination_scores(installations: DataFrame) -> DataFrame:
-    """Risk that an installation ends, from product, monthly fee, city and installation date.
+    """Risk that an installation ends, from its product and monthly fee.
 
-    Trains boosted trees on the current installations installed before
+    Trains a logistic model on the current installations installed before
     2022 (label: a termination date is present) and scores those installed
-    from 2022 on. Returns ``ID_INSTALACION`` and ``risk`` in [0, 1].
+    from 2022 on. The fee enters as five quantile buckets (fitted on the
+    training rows with a distributed quantile sketch), since its effect on
+    ending is a step rather than a slope. The city and the installation date
+    were tried as features and dropped: neither carried over to the later
+    installations, where they lowered the held-out ranking. Returns
+    ``ID_INSTALACION`` and ``risk`` in [0, 1].
     """
     cur = current_installations(installations).filter(F.col("FECHA_INSTALACION").isNotNull())
-    epoch = F.lit(dt.date(2015, 1, 1))
     feats = cur.select(
         "ID_INSTALACION",
         "FECHA_INSTALACION",
         F.col("FECHA_TERMINACION").isNotNull().cast("double").alias("label"),
         _category(F.upper(F.trim(F.col("PRODUCTO")))).alias("product"),
-        _category(F.col("CIUDAD")).alias("city"),
         F.coalesce(F.col("VALOR_MENSUAL"), F.lit(0.0)).alias("fee"),
         F.col("VALOR_MENSUAL").isNull().cast("double").alias("fee_missing"),
-        (F.datediff("FECHA_INSTALACION", epoch) / F.lit(365.25)).alias("years"),
     )
     train = feats.filter(F.col("FECHA_INSTALACION") < F.lit(SCORE_FROM))
     score = feats.filter(F.col("FECHA_INSTALACION") >= F.lit(SCORE_FROM))
-    idx = StringIndexer(inputCols=["product", "city"], outputCols=["product_i", "city_i"], handleInvalid="keep")
-    hot = OneHotEncoder(inputCols=["product_i", "city_i"], outputCols=["product_v", "city_v"], handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=["years", "fee", "fee_missing", "product_v", "city_v"], outputCol="features", handleInvalid="keep"
-    )
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=11)
-    model = Pipeline(stages=[idx, hot, assembler, gbt]).fit(train)
+    idx = StringIndexer(inputCol="product", outputCol="product_i", handleInvalid="keep")
+    hot = OneHotEncoder(inputCol="product_i", outputCol="product_v", handleInvalid="keep")
+    buckets = QuantileDiscretizer(inputCol="fee", outputCol="fee_b", numBuckets=5, handleInvalid="keep")
+    fee_hot = OneHotEncoder(inputCol="fee_b", outputCol="fee_v", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["fee_v", "fee_missing", "product_v"], outputCol="features", handleInvalid="keep")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = Pipeline(stages=[idx, hot, buckets, fee_hot, assembler, lr]).fit(train)
     scored = model.transform(score)
     return scored.select(
         "ID_INSTALACION", vector_to_array("probability")[1].cast("double").alias("risk")
