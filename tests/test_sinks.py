@@ -109,3 +109,17 @@ def test_drop_namespace_refuses_then_cascades(spark):
     assert not spark.catalog.databaseExists(ns)
     assert not os.path.exists(root)
     drop_namespace(spark, ns, cascade=True)
+
+
+def test_append_matches_by_name_and_refuses_unknown_columns(spark):
+    from tidewater.sinks import append_to_table, create_empty_table
+
+    ensure_namespace(spark, "t_append")
+    name = "t_append.rows"
+    create_empty_table(spark, name, spark.createDataFrame([], "id bigint, v string").schema)
+    append_to_table(spark.createDataFrame([("a", 1)], "v string, id int"), name)
+    append_to_table(spark.createDataFrame([(2, None)], "id bigint, v string"), name)
+    assert sorted(spark.table(name).collect(), key=str) == sorted([(1, "a"), (2, None)], key=str)
+    with pytest.raises(ValueError):
+        append_to_table(spark.createDataFrame([(3, "c", 1)], "id bigint, v string, extra int"), name)
+    assert spark.table(name).count() == 2
