@@ -82,7 +82,7 @@ def test_merge_latest_is_idempotent(spark):
 
 
 def test_publish_overwrite_append_and_empty(spark):
-    uri = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "zone", "prefix")
+    uri = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "zone", "a prefix")
     df = spark.range(100).repartition(3)
     publish(df, uri)
     m = publish(df, uri)

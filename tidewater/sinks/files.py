@@ -32,22 +32,24 @@ def manifest(spark, uri: str) -> DataFrame:
     """One row per data file under ``uri``: ``file_path`` and its ``row_count``.
 
     Row counts come from a distributed aggregate on the hidden
-    ``_metadata.file_path`` column, which reads no data columns. Files with no
-    rows are taken from the folder listing and reported with a count of zero.
+    ``_metadata.file_name`` column, which reads no data columns, matched to
+    the folder listing by file name (unique within the folder, and free of
+    URI escaping). Files with no rows are reported with a count of zero.
     """
     files = storage.list_files(spark, uri)
     if not files:
         return spark.createDataFrame([], "file_path string, row_count bigint")
     counted = (
         spark.read.parquet(uri)
-        .select(F.col("_metadata.file_path").alias("file_path"))
-        .groupBy("file_path")
+        .select(F.col("_metadata.file_name").alias("file_name"))
+        .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    listed = spark.createDataFrame([(f,) for f in files], "file_path string")
-    return (
-        listed.join(counted, "file_path", "left")
-        .select("file_path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+    listed = spark.createDataFrame(
+        [(f, f.rsplit("/", 1)[-1]) for f in files], "file_path string, file_name string"
+    )
+    return listed.join(counted, "file_name", "left").select(
+        "file_path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
 
 
