@@ -1,9 +1,9 @@
 """Judge documents by rules that vote, and learn from the votes how far to trust each rule.
 
 Every rule looks at one property of a text and votes good, bad, or not at all. No
-labels are needed: expectation-maximisation finds, for good and for bad documents, how
-often each rule votes which way, and from that each document's probability of being
-good. One unreliable rule can't reject a document, and a reliable one can do it alone.
+labels are needed: expectation-maximisation estimates from the rules' agreement how
+often each is right, and from that each document's probability of being good. A rule
+that others often contradict loses its weight, and a reliable one can reject alone.
 Votes of all documents are counted by pattern, of which there is a fixed number, so
 learning costs the same for any corpus.
 """
@@ -23,15 +23,17 @@ _BLANKS = " \t\n\v\f\r"
 _CAPITALS = bytes(range(65, 91))
 _LETTERS = _CAPITALS + bytes(range(97, 123))
 
-#: Rule: (property, good up to, bad from); between the two it abstains.
-RULES: dict[str, tuple[str, float, float]] = {
-    "symbols": ("n_symbols / n_words", 0.05, 0.2),
-    "repeated passages": ("n_repeat_words / n_words", 0.15, 0.3),
-    "repeated lines": ("n_dup_lines / n_lines", 0.2, 0.5),
-    "capitals": ("n_capitals / greatest(n_letters, 1)", 0.25, 0.6),
-    "exclamations": ("n_marks / n_words", 0.1, 0.5),
-    "long words": ("word_chars / n_words", 12, 25),
-    "few different words": ("1 - n_distinct / pow(n_words, 0.75)", 0.1, 0.4),
+#: What each rule votes when its condition holds; otherwise it abstains.
+RULES: dict[str, tuple[str, str]] = {
+    "many symbols": ("-", "n_symbols >= 0.2 * n_words"),
+    "mostly capitals": ("-", "n_capitals >= 0.6 * n_letters AND n_letters >= 50"),
+    "shouting": ("-", "n_marks >= 0.5 * n_words"),
+    "repeated passages": ("-", "n_repeat_words >= 0.25 * n_words"),
+    "repeated lines": ("-", "n_dup_lines >= 0.3 * n_lines AND n_lines >= 3"),
+    "few different words": ("-", "n_distinct <= 0.6 * pow(n_words, 0.75)"),
+    "endless words": ("-", "word_chars >= 25 * n_words"),
+    "plain prose": ("+", "n_symbols < 0.05 * n_words AND n_marks < 0.1 * n_words AND n_capitals < 0.3 * n_letters AND n_distinct > 0.6 * pow(n_words, 0.75)"),
+    "varied wording": ("+", "n_distinct > pow(n_words, 0.75) AND n_repeat_words < 0.1 * n_words AND n_symbols < 0.1 * n_words AND n_marks < 0.3 * n_words"),
 }
 
 
@@ -71,48 +73,38 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _vote(rule: str) -> Column:
     """'+' for good, '-' for bad, '0' for no vote; a text without words gets none."""
-    value, good, bad = RULES[rule]
-    value = F.expr(f"CASE WHEN n_words > 0 THEN {value} END")
-    return F.when(value <= good, "+").when(value >= bad, "-").otherwise("0")
+    vote, condition = RULES[rule]
+    return F.when(F.expr(f"n_words > 0 AND ({condition})"), vote).otherwise("0")
 
 
-#: Share of good documents that a rule may vote against. Without such a bound the
-#: learner could take one kind of bad document for a common habit of good ones.
-FALSE_ALARMS = 0.005
-
-
-def pattern_probabilities(counts: dict[str, int], rounds: int = 200, tolerance: float = 1e-9) -> dict[str, float]:
+def pattern_probabilities(counts: dict[str, int], rounds: int = 500, tolerance: float = 1e-9) -> dict[str, float]:
     """The probability of being good for each vote pattern, by expectation-maximisation.
 
-    Rules are taken to vote independently, given the document's class, and to vote
-    against at most ``FALSE_ALARMS`` of the good documents. Weak priors hold the
-    classes in place when there are few documents, or no bad ones.
+    A rule's accuracy is the share of its votes that are right. It starts at nine
+    tenths, with the weight of ten votes, and moves with how the other rules vote on
+    the same documents. Before any vote both classes are equally likely: no guess at the
+    corpus's share of good documents can outweigh a rule.
     """
     patterns = sorted(counts)
-    if not patterns:
-        return {}
     weight = np.array([counts[p] for p in patterns], float)
-    votes = np.array([[[v == kind for kind in "+-0"] for v in p] for p in patterns], float)  # pattern, rule, kind
-    prior = np.array([[9.5, 0.1, 0.4], [3.0, 3.0, 1.0]])  # good and bad documents; kinds
-    good = np.where(votes[:, :, 1].any(axis=1), 0.1, 0.9)
+    votes = np.array([[(v == "+") - (v == "-") for v in p] for p in patterns], float).reshape(len(patterns), -1)
+    accuracy = np.full(votes.shape[1], 0.9)
+    good = np.zeros(len(patterns))
     for _ in range(rounds):
-        share = np.stack([good, 1 - good])
-        rates = np.einsum("cp,p,prk->crk", share, weight, votes) + prior[:, None, :]
-        rates /= rates.sum(axis=2, keepdims=True)
-        rates[0, :, 1] = np.minimum(rates[0, :, 1], FALSE_ALARMS)
-        classes = share @ weight + [8, 2]
-        log = np.log(classes / classes.sum())[:, None] + np.einsum("prk,crk->cp", votes, np.log(rates))
-        new = 1 / (1 + np.exp(np.clip(log[1] - log[0], -500, 500)))
-        if np.abs(new - good).max() < tolerance:
+        new = 1 / (1 + np.exp(-votes @ np.log(accuracy / (1 - accuracy))))
+        if len(new) == 0 or np.abs(new - good).max() < tolerance:
             break
         good = new
-    return dict(zip(patterns, new.tolist()))
+        right = np.where(votes > 0, good[:, None], 1 - good[:, None])
+        accuracy = (weight @ (right * (votes != 0)) + 9) / (weight @ (votes != 0) + 10)
+        accuracy = accuracy.clip(0.5, 0.999)
+    return dict(zip(patterns, good.tolist()))
 
 
 def judge_quality(measured: DataFrame) -> DataFrame:
     """Add ``p_good``, each document's probability of being good, to what ``measure`` returns.
 
-    Documents that no rule can judge (no words) follow the corpus's share of good ones.
+    A document on which no rule votes, such as one without words, gets one half.
     """
     voted = measured.withColumn("votes", F.concat(*map(_vote, RULES)))
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** rules

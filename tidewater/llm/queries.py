@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, passages, quality, simhash
+from tidewater.llm import decontaminate, html, packing, passages, personal, quality, secrets, shards, simhash, urls
 from tidewater.llm.store import saved
 
 
@@ -51,3 +53,48 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(_table(spark, sf_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents dealt into 16 shards of nearly equal bytes."""
+    dealt = shards.deal_into_shards(_table(spark, sf_dir, "documents"), shards=16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, tokenized and packed into sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file(), keep_ids=False)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_main_text(_table(spark, sf_dir, "pages")).select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Hosts and folders that are left out of the crawl or explicitly kept in it.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that decides."""
+    rules = spark.createDataFrame([*URL_RULES.items()], "rule string, verdict string")
+    return urls.judge_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in all documents."""
+    return secrets.find_secrets(_table(spark, sf_dir, "documents"), secrets.train(spark), path_col="source")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document has e-mail and IP addresses, card and phone numbers."""
+    found = personal.find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = (F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS)
+    return found.select("row.doc_id", *counts, _sha256(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
