@@ -96,5 +96,5 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = personal.find_personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     fixed = F.filter("spans", lambda s: s["fixed"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = (F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS)
+    counts = (F.expr(f"cast(size(filter(spans, s -> s.fixed and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in personal.KINDS)
     return found.select("row.doc_id", *counts, _sha256(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
