@@ -12,16 +12,18 @@ its own place.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,36 +33,46 @@ from tidewater.llm.store import saved
 #: Pieces of one length that one task ranks.
 _PART_ROWS = 10_000
 
-#: A blank between two visible characters: byte-level BPE never merges across it.
-_CUT = regex.compile(r"(?<=\S) (?=\S)")
-_RUN_OF_BLANKS = regex.compile(r"\s\s")
+#: How byte-level BPE splits a text into units before it merges bytes.
+_UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_RUN = re.compile(r"(?<!\S)\S{1000}|(?<!\s)\s{1000}")
 
 
-class ChunkEncoder:
-    """Token ids of whole texts, remembering those of each chunk between blanks.
+class TextEncoder:
+    """Token ids of a byte-level BPE tokenizer, as its file defines them.
 
-    The tokenizer starts a new unit at every single blank, so a text's ids are those of its
-    blank-led chunks in a row. Encoding each distinct chunk once is several times
-    faster than encoding texts.
+    Most texts take a faster route to the same ids: where ids follow the order of the
+    merges, they are ranks, and ``tiktoken`` merges by rank several times faster. Texts
+    with special tokens or very long units go to ``tokenizers`` itself.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.limit = limit
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            chunks = (_CUT.split(text) if _RUN_OF_BLANKS.search(text) else text.split(" ")) if text else []
-            chunks[1:] = [" " + c for c in chunks[1:]]
-            if new := [*{c for c in chunks if c not in self.known}]:
-                if len(self.known) + len(new) > self.limit:
-                    self.known.clear()
-                    new = [*set(chunks)]
-                for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, chunks))
+        given = json.loads(tokenizer_json)
+        special = {t["content"] for t in given["added_tokens"]}
+        self.slow = re.compile("|".join([_LONG_RUN.pattern, *map(re.escape, sorted(special))]))
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # these bytes stand for themselves in the file
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in given["model"]["vocab"].items() if t not in special}
+        merged = [given["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in given["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids don't follow the order of its merges")
+        self.ranked = tiktoken.Encoding("ranked", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids."""
+        if not text:
+            return b""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids if self.slow.search(text) else self.ranked.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
+
+
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
@@ -78,13 +90,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def pieces(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = ChunkEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         for batch in batches:
             rows = []
-            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
-            for doc_id, found in zip(batch.column(0).to_pylist(), ids):
-                found += end
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = encoder.encode(text) + end
                 n = len(found) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])) if n > capacity else [(0, (0, n))]:
