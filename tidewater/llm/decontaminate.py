@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.automaton import SuffixAutomaton
-from tidewater.llm.store import saved
+from tidewater.llm.store import edited, saved
 
 #: Words of test items in one automaton; a broadcast of about 50 MB at most.
 BLOCK_WORDS = 100_000
@@ -131,10 +131,4 @@ def cut_words(text: str, positions: list[int]) -> str:
 
 def remove_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents, with every run of words that a test item shares cut from the text."""
-    cut = F.udf(cut_words, "string")
-    found = match_test_items(docs, items, text_col, **options)
-    text = F.col("row").getField(text_col)
-    return found.select(*(
-        F.when(F.size("hits") > 0, cut(text, "hits")).otherwise(text).alias(c) if c == text_col else F.col("row").getField(c).alias(c)
-        for c in docs.columns
-    ))
+    return edited(match_test_items(docs, items, text_col, **options), text_col, "hits", cut_words)

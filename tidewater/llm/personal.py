@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.store import edited
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -295,17 +297,15 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", lines: list[tupl
     return given.mapInArrow(spans, given.select("row", F.expr(f"cast(null as {kind})").alias("spans")).schema)
 
 
+def _masked(text: str, spans: list[dict]) -> str:
+    parts, end = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if span["start"] >= end:
+            parts += [text[end : span["start"]], f"<{span['kind'].upper()}>"]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])
+
+
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents, with each piece of personal data replaced by its kind, such as ``<EMAIL>``."""
-    @F.udf("string")
-    def masked(text, spans):
-        parts, end = [], 0
-        for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-            if span["start"] >= end:
-                parts += [text[end : span["start"]], f"<{span['kind'].upper()}>"]
-            end = max(end, span["end"])
-        return "".join([*parts, text[end:]])
-
-    text = F.col("row").getField(text_col)
-    found = find_personal_data(docs, text_col)
-    return found.select(*(F.when(F.size("spans") > 0, masked(text, "spans")).otherwise(text).alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))
+    return edited(find_personal_data(docs, text_col), text_col, "spans", _masked)

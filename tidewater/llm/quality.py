@@ -63,7 +63,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def features(batches):
         hashes = WordHashes()
         for batch in batches:
-            found = np.array([_measured(t.as_py(), hashes) for t in batch.column(1)], np.int64).reshape(-1, len(_FEATURES))
+            found = np.array([_measured(t.as_py(), hashes) for t in batch.column(1)], np.int64).reshape(batch.num_rows, len(_FEATURES))
             yield pa.record_batch([batch.column(0), *(pa.array(c) for c in found.T)], ["row", *_FEATURES])
 
     given = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
@@ -85,6 +85,8 @@ def pattern_probabilities(counts: dict[str, int], rounds: int = 500, tolerance:
     the same documents. Before any vote both classes are equally likely: no guess at the
     corpus's share of good documents can outweigh a rule.
     """
+    if not counts:
+        return {}
     patterns = sorted(counts)
     weight = np.array([counts[p] for p in patterns], float)
     votes = np.array([[(v == "+") - (v == "-") for v in p] for p in patterns], float).reshape(len(patterns), -1)
@@ -92,7 +94,7 @@ def pattern_probabilities(counts: dict[str, int], rounds: int = 500, tolerance:
     good = np.zeros(len(patterns))
     for _ in range(rounds):
         new = 1 / (1 + np.exp(-votes @ np.log(accuracy / (1 - accuracy))))
-        if len(new) == 0 or np.abs(new - good).max() < tolerance:
+        if np.abs(new - good).max() < tolerance:
             break
         good = new
         right = np.where(votes > 0, good[:, None], 1 - good[:, None])

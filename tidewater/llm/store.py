@@ -1,7 +1,10 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Intermediate tables in the folder that driver and executors share, and edits of one column."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidewater.session import run_scratch
@@ -17,3 +20,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = run_scratch(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def edited(found: DataFrame, column: str, marks: str, edit: Callable[[str, list], str]) -> DataFrame:
+    """The documents in ``row``, with ``edit(value, marks)`` in ``column`` where there are marks."""
+    schema = found.select("row.*").schema
+    at = schema.names.index(column)
+
+    def rows(batches):
+        for batch in batches:
+            columns = batch.column(0).flatten()
+            values = zip(columns[at].to_pylist(), batch.column(1).to_pylist())
+            columns[at] = pa.array([edit(v, m) if m else v for v, m in values], columns[at].type)
+            yield pa.record_batch(columns, schema.names)
+
+    return found.select("row", marks).mapInArrow(rows, schema)
