@@ -95,27 +95,27 @@ def match_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
     as text). Null texts have no words; items without words are never found. An item
     with a null id still covers words but isn't listed.
     """
-    state = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<int>)").alias("hits"), F.expr("cast(array() as array<string>)").alias("items"))
+    state = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<int>)").alias("hits"), F.expr("cast(array() as array<string>)").alias("items"))
     for i, block in enumerate(_blocks(items, item_id_col, item_text_col)):
         matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(block, width))
 
         def stream(batches, matcher=matcher):
             for batch in batches:
-                rows, texts, _, hits, items = batch.columns
+                rows, _, hits, items = batch.columns
                 counts = []
                 hits, items = hits.to_pylist(), items.to_pylist()
-                for k, text in enumerate(texts):
+                for k, text in enumerate(rows.field(text_col)):
                     words = normal_words(text.as_py())
                     counts.append(len(words))
                     hit, found = matcher.value.find(words)
                     if hit:
                         hits[k] = sorted({*hits[k], *hit})
                         items[k] = sorted({*items[k], *found} - {None})
-                columns = [rows, texts, pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
-                yield pa.record_batch(columns, ["row", "text", "n_words", "hits", "items"])
+                columns = [rows, pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
+                yield pa.record_batch(columns, ["row", "n_words", "hits", "items"])
 
         state = (saved(state, "matched-items") if i else state).mapInArrow(stream, state.schema)
-    return state.drop("text")
+    return state
 
 
 def cut_words(text: str, positions: list[int]) -> str:

@@ -63,10 +63,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def features(batches):
         hashes = WordHashes()
         for batch in batches:
-            found = np.array([_measured(t.as_py(), hashes) for t in batch.column(1)], np.int64).reshape(batch.num_rows, len(_FEATURES))
+            found = np.array([_measured(t.as_py(), hashes) for t in batch.column(0).field(text_col)], np.int64).reshape(batch.num_rows, len(_FEATURES))
             yield pa.record_batch([batch.column(0), *(pa.array(c) for c in found.T)], ["row", *_FEATURES])
 
-    given = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    given = docs.select(F.struct("*").alias("row"))
     schema = given.select("row", *(F.lit(0).cast("long").alias(c) for c in _FEATURES)).schema
     return given.mapInArrow(features, schema)
 

@@ -35,7 +35,7 @@ def split_words(text: str | None) -> list[bytes]:
 class WordHashes(dict):
     """Remembers the hash of each word; forgets all of them at ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 100_000):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
