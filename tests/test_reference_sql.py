@@ -57,6 +57,7 @@ CASES = [
     (tj.trips_with_zone_names, tsql.TRIPS_WITH_ZONE_NAMES_SQL),
     (tj.trips_daily_by_zone, tsql.TRIPS_DAILY_BY_ZONE_SQL),
     (tj.zone_flow_matrix, tsql.ZONE_FLOW_MATRIX_SQL),
+    (tj.trips_hourly_profile, tsql.TRIPS_HOURLY_PROFILE_SQL),
     (tj.tip_rate_by_payment, tsql.TIP_RATE_BY_PAYMENT_SQL),
     (tj.heavy_hitter_pickup_zones, tsql.HEAVY_HITTER_PICKUP_ZONES_SQL),
     (tj.borough_flow_matrix, tsql.BOROUGH_FLOW_MATRIX_SQL),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_dir
@@ -15,7 +17,6 @@ def stationary_shares(
     trips: DataFrame,
     zones: DataFrame,
     damping: float = DAMPING,
-    max_iter: int = 100,
     tol: float = 1e-9,
     checkpoint_every: int = 10,
 ) -> DataFrame:
@@ -31,7 +32,7 @@ def stationary_shares(
     step. Lineage is cut with ``checkpoint()`` every ``checkpoint_every``
     iterations.
 
-    Returns ``zone_id``, ``borough``, ``zone_name``, ``share`` and ``rank``.
+    Returns ``zone_id`` and ``rank``, its share; shares sum to 1.
     """
     checkpoint_dir(trips.sparkSession)
     counts = (
@@ -61,7 +62,8 @@ def stationary_shares(
     n = node_info.count()
     shares = node_info.withColumn("share", F.lit(1.0 / n)).cache()
     dangling = shares.filter(~F.col("has_out")).agg(F.sum("share")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    steps = math.ceil(math.log(tol / 2) / math.log(damping)) + 1  # each shrinks the change by the damping
+    for i in range(1, steps + 1):
         base = (1.0 - damping + damping * dangling) / n
         flow = (
             shares.join(edges, shares["node"] == edges["src"])
@@ -86,11 +88,6 @@ def stationary_shares(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
-    named = shares.join(
-        zones.select(F.col("zone_id").cast("int").alias("node"), "borough", "zone_name"), "node", "left"
-    )
-    order = Window.orderBy(F.desc("share"), F.asc("node"))
-    return named.select(
-        F.col("node").alias("zone_id"), "borough", "zone_name", "share",
-        F.row_number().over(order).cast("int").alias("rank"),
-    )
+    else:
+        raise RuntimeError(f"the shares still change after {steps} steps")
+    return shares.select(F.col("node").alias("zone_id"), F.col("share").alias("rank"))

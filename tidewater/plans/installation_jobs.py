@@ -21,7 +21,7 @@ from tidewater.operators.profile import profile_columns
 from tidewater.plans import installation_reports as reports
 from tidewater.plans import installations as inst
 from tidewater.plans.publishing import enrich_and_publish
-from tidewater.plans.validation import defect_report, installation_failures
+from tidewater.plans.validation import defect_report, installation_failures, valid_installations
 from tidewater.session import resolve_as_of, zone_uri
 from tidewater.sinks.files import publish
 from tidewater.sinks.tables import ensure_namespace, namespace_of, replace_table
@@ -33,6 +33,9 @@ BRONZE_ZONE = "bronze"
 BRONZE_PREFIX = "clientes_inst/"
 #: Table the enrichment's unmatched rows are set aside in.
 UNMATCHED_TABLE = "quarantine.clientes_inst_unmatched"
+#: Raw rows that break a field rule, once for each rule, and rows that break none.
+QUARANTINE_INSTALLATIONS = "quarantine.clientes_inst_invalid"
+CLEAN_INSTALLATIONS = "silver.clientes_inst_valid"
 
 
 def installations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +179,16 @@ def shared_serial_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_installations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (raw installation row, field rule it breaks)."""
-    return installation_failures(installations(spark, data_dir), municipalities(spark, data_dir))
+    """Split raw rows by the field rules: failing rows to quarantine, the rest to clean.
+
+    Returns each distinct (installation, load, broken rule).
+    """
+    raw, lookup = installations(spark, data_dir), municipalities(spark, data_dir)
+    for table in (QUARANTINE_INSTALLATIONS, CLEAN_INSTALLATIONS):
+        ensure_namespace(spark, namespace_of(table))
+    replace_table(valid_installations(raw, lookup), CLEAN_INSTALLATIONS)
+    failing = replace_table(installation_failures(raw, lookup), QUARANTINE_INSTALLATIONS)
+    return failing.select("id_instalacion", "fecha_carga", "rule").distinct()
 
 
 def installation_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +215,8 @@ def reconcile_bronze_gold(spark: SparkSession, data_dir: str, as_of: dt.date | s
 
     gold = enrich_installations(spark, data_dir, as_of)
     bronze = spark.read.parquet(zone_uri(spark, BRONZE_ZONE, BRONZE_PREFIX))
-    return bag_difference(bronze, gold, "bronze", "gold")
+    found = bag_difference(bronze, gold, "bronze", "gold")
+    return spark.createDataFrame(found.collect(), found.schema)  # one row; the next run may replace the files
 
 
 def service_area_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:

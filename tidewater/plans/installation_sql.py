@@ -249,25 +249,19 @@ WHERE TECNICO IS NOT NULL AND FECHA_INSTALACION IS NOT NULL
 GROUP BY 1, 2
 """
 
-_STATES = "('ACTIVA', 'TERMINADA', 'SUSPENDIDA')"
+_is_missing = "({0} IS NULL OR {0} IN (" + _TOKENS + "))"
 _RULES = [
-    ("CUSTOMER_MISSING", "id_cliente IS NULL"),
-    ("INSTALL_DATE_INVALID", f"({_date('fecha_instalacion')}) IS NULL"),
-    (
-        "TERMINATION_DATE_INVALID",
-        f"NOT (fecha_terminacion IS NULL OR fecha_terminacion IN ({_TOKENS})) AND ({_date('fecha_terminacion')}) IS NULL",
-    ),
-    ("TERMINATION_BEFORE_INSTALL", f"coalesce(({_date('fecha_terminacion')}) < ({_date('fecha_instalacion')}), false)"),
-    ("SERIAL_INVALID", f"({_serial('serial')}) IS NULL"),
-    ("STATUS_UNKNOWN", f"NOT coalesce(estado IN {_STATES}, false)"),
-    (
-        "CITY_NOT_IN_LOOKUP",
-        "NOT coalesce(ciudad IN (SELECT nom_mpio FROM municipalities WHERE nom_mpio IS NOT NULL), false)",
-    ),
+    ("FECHA_INSTALACION_MISSING", _is_missing.format("fecha_instalacion")),
+    ("FECHA_INSTALACION_INVALID", f"NOT {_is_missing.format('fecha_instalacion')} AND ({_date('fecha_instalacion')}) IS NULL"),
+    ("FECHA_TERMINACION_INVALID", f"NOT {_is_missing.format('fecha_terminacion')} AND ({_date('fecha_terminacion')}) IS NULL"),
+    ("TERMINACION_BEFORE_INSTALACION", f"coalesce(({_date('fecha_terminacion')}) < ({_date('fecha_instalacion')}), false)"),
+    ("SERIAL_INVALID", f"NOT {_is_missing.format('serial')} AND ({_serial('serial')}) IS NULL"),
+    ("CIUDAD_UNKNOWN", "NOT coalesce(ciudad IN (SELECT nom_mpio FROM municipalities WHERE nom_mpio IS NOT NULL), false)"),
+    ("DEPARTAMENTO_UNKNOWN", "NOT coalesce(departamento IN (SELECT nom_dpto FROM municipalities WHERE nom_dpto IS NOT NULL), false)"),
 ]
 
 VALIDATE_INSTALLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT *, '{name}' AS rule FROM installations WHERE {cond}" for name, cond in _RULES
+    f"SELECT DISTINCT id_instalacion, fecha_carga, '{name}' AS rule FROM installations WHERE {cond}" for name, cond in _RULES
 )
 
 INSTALLATION_DEFECT_REPORT_SQL = "\nUNION ALL\n".join(

@@ -142,21 +142,6 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_anomaly_scores(trips(spark, data_dir), zones(spark, data_dir))
 
 
-#: Zone and prefix the trip records are published under as a Parquet folder.
-TRIPS_ZONE = "bronze"
-TRIPS_PREFIX = "yellowtrip/"
-
-
-def write_parquet_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the trips as a multi-part Parquet folder, replacing what it held; read it back."""
-    from tidewater.session import zone_uri
-    from tidewater.sinks.files import write_parquet
-
-    folder = zone_uri(spark, TRIPS_ZONE, TRIPS_PREFIX)
-    write_parquet(trips(spark, data_dir), folder, "overwrite")
-    return read_parquet(spark, folder)
-
-
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean amount and mean distance for each pickup-to-dropoff borough pair."""
     return tp.borough_flows(trips(spark, data_dir), zones(spark, data_dir))

@@ -58,8 +58,14 @@ FROM trips AS t LEFT JOIN trip_zones AS z ON t.pickup_zone = z.zone_id
 GROUP BY 1, 2, 3, 4
 """
 
+TRIPS_HOURLY_PROFILE_SQL = """
+SELECT CAST(isodow(pickup_at) AS INTEGER) AS weekday, CAST(hour(pickup_at) AS INTEGER) AS hour, count(*) AS trips,
+  avg(minutes) FILTER (WHERE minutes BETWEEN 0 AND 1440) AS mean_minutes, avg(trip_distance) AS mean_distance
+FROM (SELECT *, date_diff('microsecond', pickup_at, dropoff_at) / 60000000.0 AS minutes FROM trips) AS t GROUP BY 1, 2
+"""
+
 ZONE_FLOW_MATRIX_SQL = """
-SELECT pickup_zone, dropoff_zone, count(*) AS trips, avg(total_amount) AS mean_amount
+SELECT pickup_zone, dropoff_zone, count(*) AS trips, avg(total_amount) AS mean_total_amount
 FROM trips GROUP BY 1, 2
 """
 

@@ -60,22 +60,25 @@ def daily_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def hourly_profile(trips: DataFrame) -> DataFrame:
-    """Trips, median duration and median distance by weekday (1 = Sunday) and pickup hour."""
+    """Trips, mean duration and mean distance by weekday (1 = Monday) and pickup hour.
+
+    Durations below zero or above a day are left out of their mean.
+    """
     minutes = trip_minutes()
     sane = (minutes >= 0) & (minutes <= 1440)
     return trips.groupBy(
-        F.dayofweek("pickup_at").alias("weekday"), F.hour("pickup_at").alias("hour")
+        (F.weekday("pickup_at") + 1).alias("weekday"), F.hour("pickup_at").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.percentile_approx(F.when(sane, minutes), 0.5, QUANTILE_ACCURACY).alias("median_minutes"),
-        F.percentile_approx("trip_distance", 0.5, QUANTILE_ACCURACY).alias("median_distance"),
+        F.avg(F.when(sane, minutes)).alias("mean_minutes"),
+        F.avg("trip_distance").alias("mean_distance"),
     )
 
 
 def flow_matrix(trips: DataFrame) -> DataFrame:
     """Trip count and mean total amount for each pickup-to-dropoff zone pair."""
     return trips.groupBy("pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("mean_amount")
+        F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("mean_total_amount")
     )
 
 

@@ -17,9 +17,6 @@ from tidewater.functions.missing import MISSING_TOKENS
 from tidewater.functions.numbers import text_to_int_or_default
 from tidewater.operators.joins import broadcast_if_small
 
-#: Status values an installation may carry, exactly as written.
-INSTALLATION_STATES = ("ACTIVA", "TERMINADA", "SUSPENDIDA")
-
 #: Zone ids that mean "unknown" in trip records.
 UNKNOWN_ZONES = (264, 265)
 
@@ -28,21 +25,21 @@ def _missing(c: Column) -> Column:
     return c.isNull() | c.isin(list(MISSING_TOKENS))
 
 
-def installation_rules(known_city: Column) -> list[tuple[str, Column]]:
+def installation_rules(known_city: Column, known_department: Column) -> list[tuple[str, Column]]:
     """The seven field rules for raw installation rows.
 
-    ``known_city`` is true where ``ciudad`` names a municipality of the lookup.
+    ``known_city`` and ``known_department`` are true where the lookup has that exact name.
     """
     inst_text, term_text = F.col("fecha_instalacion"), F.col("fecha_terminacion")
     inst, term = text_to_date(inst_text), text_to_date(term_text)
     return [
-        ("CUSTOMER_MISSING", F.col("id_cliente").isNull()),
-        ("INSTALL_DATE_INVALID", inst.isNull()),
-        ("TERMINATION_DATE_INVALID", ~_missing(term_text) & term.isNull()),
-        ("TERMINATION_BEFORE_INSTALL", term < inst),
-        ("SERIAL_INVALID", text_to_int_or_default(F.col("serial"), 0).isNull()),
-        ("STATUS_UNKNOWN", ~F.coalesce(F.col("estado").isin(list(INSTALLATION_STATES)), F.lit(False))),
-        ("CITY_NOT_IN_LOOKUP", ~F.coalesce(known_city, F.lit(False))),
+        ("FECHA_INSTALACION_MISSING", _missing(inst_text)),
+        ("FECHA_INSTALACION_INVALID", ~_missing(inst_text) & inst.isNull()),
+        ("FECHA_TERMINACION_INVALID", ~_missing(term_text) & term.isNull()),
+        ("TERMINACION_BEFORE_INSTALACION", term < inst),
+        ("SERIAL_INVALID", ~_missing(F.col("serial")) & text_to_int_or_default(F.col("serial"), 0).isNull()),
+        ("CIUDAD_UNKNOWN", ~known_city),
+        ("DEPARTAMENTO_UNKNOWN", ~known_department),
     ]
 
 
@@ -68,18 +65,26 @@ def failures(df: DataFrame, columns: list[str], rules: list[tuple[str, Column]])
     )
 
 
-def with_known_city(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``__known_city``: whether ``ciudad`` equals some lookup ``nom_mpio`` exactly."""
-    names = lookup.select(F.col("nom_mpio").alias("__city")).distinct()
-    names = broadcast_if_small(names).withColumn("__known_city", F.lit(True))
-    joined = raw.join(names, raw["ciudad"] == names["__city"], "left")
-    return joined.drop("__city").fillna(False, ["__known_city"])
+def checked_installations(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The raw rows with ``__city`` and ``__department``: whether the lookup has those exact names."""
+    for column, name, flag in (("ciudad", "nom_mpio", "__city"), ("departamento", "nom_dpto", "__department")):
+        names = broadcast_if_small(lookup.select(F.col(name).alias("__name")).distinct()).withColumn(flag, F.lit(True))
+        raw = raw.join(names, raw[column] == names["__name"], "left").drop("__name").fillna(False, [flag])
+    return raw
+
+
+def _installation_rules() -> list[tuple[str, Column]]:
+    return installation_rules(F.col("__city"), F.col("__department"))
 
 
 def installation_failures(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per (raw installation row, rule it breaks): the row's columns plus ``rule``."""
-    checked = with_known_city(raw, lookup)
-    return failures(checked, raw.columns, installation_rules(F.col("__known_city")))
+    return failures(checked_installations(raw, lookup), raw.columns, _installation_rules())
+
+
+def valid_installations(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Raw installation rows that break no rule."""
+    return checked_installations(raw, lookup).filter(~breaks_any(_installation_rules())).select(*raw.columns)
 
 
 def defect_report(raw: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -90,8 +95,7 @@ def defect_report(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     nothing fails: the rule names are laid over the one-row total with
     ``inline`` and the per-rule counts are joined to them.
     """
-    checked = with_known_city(raw, lookup)
-    rules = installation_rules(F.col("__known_city"))
+    checked, rules = checked_installations(raw, lookup), _installation_rules()
     per_rule = failures(checked, ["id_instalacion"], rules).groupBy("rule").agg(
         F.count(F.lit(1)).alias("failing_rows"),
         F.count_distinct("id_instalacion").alias("failing_ids"),
