@@ -101,14 +101,14 @@ def test_schema_changes(spark):
     assert got == {"a": "type_changed", "b": "same", "c": "removed", "d": "added"}
 
 
-def test_with_next_splits_hot_keys_and_matches_a_plain_window(spark):
+def test_with_next_matches_a_plain_window(spark):
     from pyspark.sql import Window
 
     from tidewater.operators.sequence import with_next
 
-    rows = [("hot", t) for t in range(0, 5000, 2)] + [("cold", 5), ("cold", 1), ("cold", 9), ("solo", 3)]
-    df = spark.createDataFrame(rows, "k string, t int")
-    got = with_next(df, "k", "t", "nxt", hot_rows=100, pieces=7)
+    rows = [("hot", t) for t in range(0, 50000, 2)] + [("cold", 5), ("cold", 1), ("cold", 9), (None, 3)]
+    df = spark.createDataFrame(rows, "k string, t int").withColumn("payload", F.repeat(F.col("t").cast("string"), 20))
+    got = with_next(df, "k", "t", "nxt", F.floor(F.col("t") / 100))
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t")))
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.filter(F.col("nxt").isNull()).count() == 3

@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from conftest import as_bag
+from pyspark.sql import functions as F
 from tidewater.plans import installation_jobs as ij
 from tidewater.plans.installations import enrich_installations
 from tidewater.plans.publishing import (
@@ -16,6 +18,7 @@ from tidewater.plans.publishing import (
     enrich_window,
     yearly_windows,
 )
+from tidewater.sinks.files import publish
 from tidewater.sinks.tables import ensure_namespace
 
 AS_OF = dt.date(2025, 2, 1)
@@ -50,3 +53,46 @@ def test_windows_append_once_even_when_rerun(spark, small_dir):
     recorded = done_windows(spark, table).collect()
     assert len(recorded) == len(windows)
     assert sum(r.rows for r in recorded) == len(expected)
+
+
+def _stopping(df, column):
+    """Rows whose second half fails while it is computed."""
+    stop = F.raise_error(F.lit("stopped")).cast(df.schema[column].dataType)
+    return df.repartition(2).withColumn(column, F.when(F.spark_partition_id() == 1, stop).otherwise(F.col(column)))
+
+
+def test_failed_publication_keeps_the_previous_one(spark):
+    uri = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "zone")
+    publish(spark.range(100), uri)
+    with pytest.raises(Exception, match="stopped"):
+        publish(_stopping(spark.range(500), "id"), uri)
+    assert spark.read.parquet(uri).count() == 100
+
+
+def test_manifest_outlives_its_files(spark):
+    uri = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "zone")
+    first = publish(spark.range(100), uri)
+    publish(spark.range(7), uri)
+    assert first.agg(F.sum("row_count")).first()[0] == 100
+
+
+def test_appending_run_leaves_one_copy_in_gold(spark, small_dir):
+    inst, muni = ij.installations(spark, small_dir), ij.municipalities(spark, small_dir)
+    bronze = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bronze")
+    once = enrich_and_publish(inst, muni, bronze, "t_app.clientes_inst", AS_OF).count()
+    again = enrich_and_publish(inst, muni, bronze, "t_app.clientes_inst", "2025-02-02", mode="append")
+    assert again.count() == once
+    assert {r[0] for r in again.select("f_actual").distinct().collect()} == {dt.date(2025, 2, 2)}
+    assert spark.read.parquet(bronze).count() == 2 * once
+
+
+def test_failed_window_rerun_keeps_the_window(spark, small_dir):
+    inst, muni = ij.installations(spark, small_dir), ij.municipalities(spark, small_dir)
+    table = "t_stop.clientes_inst"
+    create_windowed_table(spark, table, enrich_installations(inst, muni, AS_OF).schema)
+    whole = (dt.datetime(2015, 1, 1), dt.datetime(2026, 1, 1))
+    rows = enrich_window(inst, muni, table, *whole, AS_OF)
+    with pytest.raises(Exception, match="stopped"):
+        enrich_window(_stopping(inst, "direccion"), muni, table, *whole, AS_OF)
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == rows > 0

@@ -1,67 +1,31 @@
 """The next value of an ordering column within each key, safe for very large keys.
 
-A window partitioned by the key puts every row of a key in one task. Keys
-with more than ``hot_rows`` rows are therefore handled apart: their rows are
-range-partitioned on (key, order), so one key's rows spread over several
-tasks in order; the window runs per (task, key) piece, and the last row of
-each piece takes the first value of the next piece of the same key, found
-with a small window over the pieces (at most one row per task and key).
-Ordinary keys keep the single-shuffle window.
+A window partitioned by the key alone puts every row of a key in one task. Here
+each key is cut into buckets of its ordering column, such as days, and the window
+runs per (key, bucket). The last row of a bucket takes the smallest value of the
+key's next bucket, which comes from an aggregate with a partial step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_small
 
-#: Keys with more rows than this are split across tasks.
-DEFAULT_HOT_ROWS = 1_000_000
+def with_next(df: DataFrame, key: str, order: str, out: str, bucket: Column) -> DataFrame:
+    """``df`` plus ``out``: the next greater ``order`` value of the same ``key``.
 
-
-def _window_next(df: DataFrame, key: str, order: str, out: str) -> DataFrame:
-    return df.withColumn(out, F.lead(order).over(Window.partitionBy(key).orderBy(order)))
-
-
-def _split_next(df: DataFrame, key: str, order: str, out: str, pieces: int) -> DataFrame:
-    spread = df.repartitionByRange(pieces, key, order).withColumn("__piece", F.spark_partition_id())
-    within = spread.withColumn(
-        "__next", F.lead(order).over(Window.partitionBy("__piece", key).orderBy(order))
-    )
-    heads = spread.groupBy("__piece", key).agg(F.min(order).alias("__head"))
-    following = heads.withColumn(
-        "__following", F.lead("__head").over(Window.partitionBy(key).orderBy("__piece"))
-    ).select("__piece", key, "__following")
-    joined = within.join(following, ["__piece", key], "left")
-    return joined.withColumn(out, F.coalesce("__next", "__following")).drop(
-        "__piece", "__next", "__following"
-    )
-
-
-def with_next(
-    df: DataFrame,
-    key: str,
-    order: str,
-    out: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    pieces: int | None = None,
-) -> DataFrame:
-    """``df`` plus ``out``: the next greater-or-later ``order`` value of the same ``key``.
-
-    ``order`` values must be distinct within a key. The row counts per key are
-    one aggregate with a partial step; when no key is hot the plain window is
-    used, otherwise the (few) hot keys are broadcast after a size check to
-    split the rows into the two paths.
+    ``order`` values must be distinct within a key. ``bucket`` is computed from
+    ``order`` alone and never falls as it rises. A NULL key is a key like any other.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = counts.filter(F.col("__rows") > hot_rows).select(key)
-    if hot.isEmpty():
-        return _window_next(df, key, order, out)
-    hot = broadcast_if_small(hot)
-    normal = df.join(hot, key, "left_anti")
-    split = df.join(hot, key, "left_semi")
-    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _window_next(normal, key, order, out).unionByName(
-        _split_next(split, key, order, out, n)
+    cut = df.withColumn("__bucket", bucket)
+    heads = cut.groupBy(F.col(key).alias("__key"), F.col("__bucket").alias("__of")).agg(F.min(order).alias("__head"))
+    following = heads.select(
+        "__key", "__of", F.lead("__head").over(Window.partitionBy("__key").orderBy("__of")).alias("__following")
+    )
+    within = Window.partitionBy(key, "__bucket").orderBy(order)
+    return (
+        cut.withColumn("__next", F.lead(order).over(within))
+        .join(following, F.col(key).eqNullSafe(F.col("__key")) & F.col("__bucket").eqNullSafe(F.col("__of")), "left")
+        .select(*df.columns, F.coalesce("__next", "__following").alias(out))
     )

@@ -157,12 +157,12 @@ def status_history(raw: DataFrame) -> DataFrame:
     Versions are the distinct (id, load time) rows, so re-deliveries collapse
     (an aggregate with a partial step, hashed on id and load time) before the
     next load time of the same id is found with :func:`with_next`, which
-    splits any id with a very large number of versions across tasks.
+    splits an id's versions by load day, so that none is too large for a task.
     """
     versions = raw.select(
         "id_instalacion", "estado", "fecha_terminacion", "valor_mensual", "fecha_carga"
     ).dropDuplicates(["id_instalacion", "fecha_carga"])
-    nexted = with_next(versions, "id_instalacion", "fecha_carga", "valid_to")
+    nexted = with_next(versions, "id_instalacion", "fecha_carga", "valid_to", F.to_date("fecha_carga"))
     return nexted.select(
         "id_instalacion",
         "estado",

@@ -1,8 +1,8 @@
 """End-to-end publishing jobs: enrichment to bronze and gold, trip promotion, raw loads.
 
-Each job computes its result once. The enrichment writes its rows a single
-time, as part files under the bronze zone prefix, and loads the gold table
-from those files instead of running the join a second time.
+Each job computes its result once. The enrichment stages its rows, then copies
+them to the bronze zone prefix and the gold table instead of running the join a
+second time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tidewater.plans.installations import LOAD_TIME, TARGET_DEPARTMENT, enrich_installations
 from tidewater.session import resolve_as_of
 from tidewater.sinks import storage
-from tidewater.sinks.files import publish
+from tidewater.sinks.files import place, staged, write_parquet
 from tidewater.sinks.tables import (
     append_to_table,
     ensure_namespace,
@@ -50,16 +50,18 @@ def enrich_and_publish(
 
     ``as_of`` is resolved once, so both sinks carry the same ``f_actual``.
     The bronze prefix is overwritten, so a rerun (also after a run stopped
-    part-way) leaves exactly one copy. The gold table is replaced only after
-    the bronze files are committed; until then its previous version stays
-    readable. Returns the gold table as read back.
+    part-way) leaves exactly one copy; with ``mode="append"`` this run's files
+    join the earlier ones. Neither is touched before all rows are computed, and
+    the gold table is replaced, by this run's rows alone, only after the bronze
+    files are committed. Returns the gold table as read back.
     """
     spark = installations.sparkSession
     day = resolve_as_of(spark, as_of)
     ensure_namespace(spark, namespace_of(table))
     result = enrich_installations(installations, municipalities, day, department)
-    publish(result, bronze_uri, mode)
-    return replace_table(spark.read.parquet(bronze_uri), table)
+    with staged(result) as ready:
+        place(ready, bronze_uri, mode)
+        return replace_table(ready, table)
 
 
 def promote(spark: SparkSession, uri: str, table: str) -> DataFrame:
@@ -139,7 +141,8 @@ def enrich_window(
 ) -> int:
     """Enrich the installations loaded in ``[start, end)`` and put them in ``table``.
 
-    Rerunning a window replaces that window's rows rather than adding to them.
+    Rerunning a window replaces that window's rows rather than adding to them,
+    and only once the new rows are computed.
     The window is recorded as done in ``<table>_windows`` after its rows are
     committed. Returns the number of rows the window holds.
     """
@@ -159,7 +162,7 @@ def enrich_window(
         )
     else:
         folder = f"{table_location(spark, table).rstrip('/')}/{_window_name(start, end)}"
-        result.write.mode("overwrite").parquet(folder)
+        write_parquet(result, folder)
         spark.catalog.refreshTable(table)
         written = spark.read.parquet(folder).count()
     log_table = f"{table}_windows"

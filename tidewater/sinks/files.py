@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_dir, run_scratch
 from tidewater.sinks import storage
 
 log = logging.getLogger(__name__)
@@ -17,27 +20,57 @@ class NothingPublishedWarning(UserWarning):
     """A publication wrote no data rows."""
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed and saved in a folder of its own, for use inside the block.
+
+    Spark empties a folder before it overwrites it, so a job that fails while it
+    computes its rows would take the old ones with it. Rows staged first can
+    only fail before anything is touched. The staged folder goes when the block
+    ends well; when the block fails it stays, as the complete copy to recover from.
+    """
+    spark = df.sparkSession
+    uri = storage.claim(spark, run_scratch(spark, "staged"))
+    try:
+        df.write.parquet(uri)
+    except Exception:
+        storage.remove_own(spark, uri)
+        raise
+    try:
+        yield spark.read.schema(df.schema).parquet(uri)
+    except Exception:
+        log.error("the rows to write are complete under %s", uri)
+        raise
+    storage.remove_own(spark, uri)
+
+
 def write_parquet(df: DataFrame, uri: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as a multi-part Parquet folder, one file per task.
+    """Write ``df`` as a multi-part Parquet folder.
 
-    ``overwrite`` replaces whatever the folder held once the job commits;
-    a job that fails part-way leaves only uncommitted temporary output,
-    which the next overwrite clears.
+    ``overwrite`` replaces whatever the folder holds, and only once all of
+    ``df`` is computed; ``df`` may read the folder it replaces.
     """
-    df.write.mode(mode).parquet(uri)
+    if mode == "overwrite" and storage.exists(df.sparkSession, uri):
+        with staged(df) as ready:
+            ready.write.mode(mode).parquet(uri)
+    else:
+        df.write.mode(mode).parquet(uri)
     return uri
 
 
-def manifest(spark, uri: str) -> DataFrame:
+def manifest(spark: SparkSession, uri: str) -> DataFrame:
     """One row per data file under ``uri``: ``file_path`` and its ``row_count``.
 
-    Row counts come from a distributed aggregate on the hidden
-    ``_metadata.file_name`` column, which reads no data columns, matched to
-    the folder listing by file name (unique within the folder, and free of
-    URI escaping). Files with no rows are reported with a count of zero.
+    Spark lists the files, and counts rows without reading a data column. The two
+    are matched by file name, which is unique within the folder and free of URI
+    escaping. Files with no rows are reported with a count of zero. The result is
+    saved, so it stays readable after the files are replaced.
     """
-    files = storage.list_files(spark, uri)
-    if not files:
+    checkpoint_dir(spark)
+    files = spark.read.format("binaryFile").load(uri).select(
+        F.col("path").alias("file_path"), F.substring_index("path", "/", -1).alias("file_name")
+    )
+    if files.isEmpty():
         return spark.createDataFrame([], "file_path string, row_count bigint")
     counted = (
         spark.read.parquet(uri)
@@ -45,31 +78,29 @@ def manifest(spark, uri: str) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    listed = spark.createDataFrame(
-        [(f, f.rsplit("/", 1)[-1]) for f in files], "file_path string, file_name string"
-    )
-    return listed.join(counted, "file_name", "left").select(
+    return files.join(counted, "file_name", "left").select(
         "file_path", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
-    )
+    ).checkpoint()
 
 
-def publish(df: DataFrame, uri: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df``'s part files under a zone prefix and return the manifest.
+def place(ready: DataFrame, uri: str, mode: str = "overwrite") -> None:
+    """Write rows that are already ``staged`` under a zone prefix.
 
-    ``overwrite`` (the default) leaves exactly one publication under the prefix,
-    so reruns never pile up copies; ``append`` adds the new files beside the old.
-    A publication with no data rows raises :class:`NothingPublishedWarning`.
+    ``overwrite`` leaves exactly one publication under the prefix, so reruns
+    never pile up copies; ``append`` adds the new files beside the old. A
+    publication with no data rows raises :class:`NothingPublishedWarning`.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    spark = df.sparkSession
-    before = set(storage.list_files(spark, uri)) if mode == "append" else set()
-    write_parquet(df, uri, mode)
-    out = manifest(spark, uri)
-    fresh = out.filter(~F.col("file_path").isin(sorted(before))) if before else out
-    published = fresh.agg(F.sum("row_count")).first()[0] or 0
-    if published == 0:
+    ready.write.mode(mode).parquet(uri)
+    if ready.isEmpty():
         message = f"nothing published under {uri}: the input has no rows"
         log.warning(message)
         warnings.warn(message, NothingPublishedWarning, stacklevel=2)
-    return out
+
+
+def publish(df: DataFrame, uri: str, mode: str = "overwrite") -> DataFrame:
+    """Stage ``df``, ``place`` it under a zone prefix and return the prefix's manifest."""
+    with staged(df) as ready:
+        place(ready, uri, mode)
+    return manifest(df.sparkSession, uri)

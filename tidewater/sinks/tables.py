@@ -69,8 +69,8 @@ def namespace_exists(spark: SparkSession, namespace: str) -> bool:
     return spark.catalog.databaseExists(namespace)
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
-    """Create ``namespace`` if it does not exist (idempotent); return its location.
+def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str | None:
+    """Create ``namespace`` if it does not exist (idempotent); return its location, if it has one.
 
     A namespace created here records its root as made by this process, so a
     later cascading drop in the same process may remove its files.
@@ -87,14 +87,14 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     return namespace_location(spark, namespace)
 
 
-def namespace_location(spark: SparkSession, namespace: str) -> str:
-    """The root folder of ``namespace``."""
+def namespace_location(spark: SparkSession, namespace: str) -> str | None:
+    """The root folder of ``namespace``; catalogs that place tables themselves report none."""
     rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED {namespace}").collect()
     for r in rows:
         key = (r[0] or "").strip().lower()
         if key == "location":
             return r[1]
-    raise RuntimeError(f"namespace {namespace} reports no location")
+    return None
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -131,14 +131,16 @@ def drop_namespace(spark: SparkSession, namespace: str, cascade: bool = False) -
             pass
     root = namespace_location(spark, namespace)
     spark.sql(f"DROP NAMESPACE IF EXISTS {namespace}{' CASCADE' if cascade else ''}")
-    if not storage.remove_own(spark, root):
+    if not (root and storage.remove_own(spark, root)):
         for loc in locations:
             storage.remove_own(spark, loc)
 
 
 def _table_root(spark: SparkSession, name: str) -> str:
-    ns = namespace_of(name)
-    return f"{namespace_location(spark, ns).rstrip('/')}/{_parts(name)[-1]}"
+    root = namespace_location(spark, namespace_of(name))
+    if not root:
+        raise RuntimeError(f"namespace {namespace_of(name)} reports no location for {name}")
+    return f"{root.rstrip('/')}/{_parts(name)[-1]}"
 
 
 def _write_version(df: DataFrame, name: str) -> str:
@@ -189,7 +191,7 @@ def _storable(source: DataType, target: DataType) -> bool:
     s, t = type(source), type(target)
     if s in _WIDER_INTEGRAL and t in _WIDER_INTEGRAL:
         return _WIDER_INTEGRAL[s] <= _WIDER_INTEGRAL[t]
-    if t is DoubleType and (s in _WIDER_INTEGRAL or s is FloatType):
+    if t is DoubleType and s in (ByteType, ShortType, IntegerType, FloatType):  # a long can lose digits
         return True
     return False
 
