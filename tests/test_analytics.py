@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.clustering import kmeans
+from tidewater.plans.anomalies import route_anomaly_scores
 from tidewater.plans import installation_jobs as ij
 from tidewater.plans import trip_jobs as tj
 
@@ -151,6 +152,19 @@ def test_anomaly_scores_flag_absurd_trips(spark, sf_dir):
     assert absurd is None or absurd > 10 * typical
 
 
+def test_a_rare_route_is_more_unusual_than_a_common_one(spark, small_dir):
+    zones = tj.zones(spark, small_dir)
+    like = tj.trips(spark, small_dir).filter("pickup_zone < 264 AND dropoff_zone < 264 AND total_amount > 0").limit(1)
+    trip = like.withColumns({"pickup_at": F.expr("timestamp_ntz'2024-03-01 08:00:00'"), "dropoff_at": F.expr("timestamp_ntz'2024-03-01 08:10:00'")})
+    trip = trip.withColumns({"trip_distance": F.lit(2.0), "pickup_zone": F.lit(1)})
+    amounts = ["extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee"]
+    trip = trip.withColumns({c: F.lit(0.0) for c in amounts} | {"fare_amount": F.lit(9.0), "total_amount": F.lit(9.0)})
+    common = trip.withColumn("dropoff_zone", F.explode(F.array_repeat(F.lit(2), 60)))
+    rare = trip.withColumn("dropoff_zone", F.lit(3))
+    scored = route_anomaly_scores(common.unionByName(rare), zones).groupBy("dropoff_zone").agg(F.max("anomaly_score")).collect()
+    assert dict(map(tuple, scored))[3] > dict(map(tuple, scored))[2]
+
+
 @pytest.mark.slow
 def test_models_meet_quality_bars(spark, sf_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

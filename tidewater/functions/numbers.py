@@ -33,6 +33,12 @@ def text_to_double(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def text_to_int(c: Column) -> Column:
+    """Decimal text to a 32-bit integer, truncating toward zero; all else gives NULL."""
+    d = text_to_double(c)
+    return F.when((d > F.lit(_INT_MIN - 1.0)) & (d < F.lit(_INT_MAX + 1.0)), d.try_cast("int"))
+
+
 def text_to_int_or_default(c: Column, default: int = 0) -> Column:
     """Text to a 32-bit integer, truncating toward zero.
 
@@ -40,27 +46,19 @@ def text_to_int_or_default(c: Column, default: int = 0) -> Column:
     decimal number and truncated; a result outside the signed 32-bit range, or
     text that is not a number, gives NULL.
     """
-    t = strip_spaces(c.cast("string"))
-    d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    in_range = (d > F.lit(_INT_MIN - 1.0)) & (d < F.lit(_INT_MAX + 1.0))
-    return (
-        F.when(c.isNull() | t.rlike(NAN_TEXT), F.lit(default))
-        .when(in_range, d.try_cast("int"))
-        .otherwise(F.lit(None).cast("int"))
-    )
+    missing = c.isNull() | strip_spaces(c.cast("string")).rlike(NAN_TEXT)
+    return F.when(missing, F.lit(default)).otherwise(text_to_int(c))
 
 
 def cast_columns(df: DataFrame, targets: dict[str, str]) -> DataFrame:
-    """Replace text columns by numbers; only ``double`` targets are supported.
+    """Replace text columns by numbers, ``double`` or ``int``; text that is none gives NULL.
 
     One ``withColumns`` keeps the change a single projection.
     """
-    exprs = {}
-    for name, type_name in targets.items():
-        if type_name != "double":
-            raise ValueError(f"unsupported target type {type_name!r} for {name!r}")
-        exprs[name] = text_to_double(F.col(name))
-    return df.withColumns(exprs)
+    casts = {"double": text_to_double, "int": text_to_int}
+    if unknown := set(targets.values()) - set(casts):
+        raise ValueError(f"unsupported target types {sorted(unknown)}")
+    return df.withColumns({name: casts[kind](F.col(name)) for name, kind in targets.items()})
 
 
 def int_or_default(df: DataFrame, column: str, default: int = 0) -> DataFrame:

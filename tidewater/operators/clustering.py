@@ -43,8 +43,12 @@ def _farthest_first(points: DataFrame, k: int) -> list[tuple[float, float]]:
     return centres
 
 
-def kmeans(points: DataFrame, x: str, y: str, k: int = 8, max_iter: int = 200) -> DataFrame:
-    """Cluster weighted 2-D points until assignments stop changing.
+def kmeans(points: DataFrame, x: str, y: str, k: int = 8, max_iter: int = 10_000) -> DataFrame:
+    """Cluster weighted 2-D points until no location changes its cluster.
+
+    Each cluster's members are compared by a hash of them all, which unlike sums of
+    floating-point numbers doesn't depend on the order of tasks. If locations still
+    move after ``max_iter`` steps, the job fails instead of returning a half-way state.
 
     ``points`` holds one row per point (repeated points weigh in). ``k`` is
     lowered to the number of distinct points when that is smaller. Returns
@@ -62,24 +66,25 @@ def kmeans(points: DataFrame, x: str, y: str, k: int = 8, max_iter: int = 200) -
     k = min(k, distinct)
     centres = _farthest_first(weighted, k)
     k = len(centres)
+    before = None
     for _ in range(max_iter):
         assigned = weighted.withColumn("c", _nearest(centres))
         stats = assigned.groupBy("c").agg(
             (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
             (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"),
+            F.bit_xor(F.xxhash64("x", "y")).alias("members"),
         ).collect()
-        found = {r["c"]: (r["cx"], r["cy"]) for r in stats}
-        new = [found.get(i) for i in range(k)]
-        if any(c is None for c in new):
-            far = (
-                assigned.withColumn("__d", _min_dist(centres))
-                .orderBy(F.desc("__d"), "x", "y")
-                .first()
-            )
-            new = [c if c is not None else (far["x"], far["y"]) for c in new]
-        if new == centres:
+        members = {r["c"]: r["members"] for r in stats}
+        if members == before:
             break
-        centres = new
+        before = members
+        found = {r["c"]: (r["cx"], r["cy"]) for r in stats}
+        if empty := k - len(found):
+            far = assigned.withColumn("__d", _min_dist(centres)).orderBy(F.desc("__d"), "x", "y").limit(empty).collect()
+            found |= {i: (r["x"], r["y"]) for i, r in zip([i for i in range(k) if i not in found], far)}
+        centres = [found[i] for i in range(k)]
+    else:
+        raise RuntimeError(f"locations still change clusters after {max_iter} steps")
     final = weighted.withColumn("c", _nearest(centres))
     out = final.groupBy("c").agg(
         (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("center_x"),

@@ -1,86 +1,104 @@
-"""Trip anomaly scores: how far a trip's fare, distance, duration and speed lie
-from those of similar trips.
-
-Similar trips are those on the same route (pickup and dropoff zone); a route
-with too few trips is compared with all trips from its pickup zone instead.
-For each measure the route's median and inter-quartile range come from
-mergeable quantile sketches; one grouping-sets aggregate with a partial step
-yields both the route and the pickup-zone levels, so a hot route is summarised per
-task before the shuffle and the trips are scanned once for the statistics.
-That aggregate (at most one row per zone pair) is cached, so the size checks
-before broadcasting and the joins read it instead of recomputing it. A trip's robust z-score
-on a measure is its distance from the median in units of the spread, and its
-anomaly score is the root mean square of those z-scores. The per-route table
-has at most one row per zone pair and is broadcast only after its size is
-checked.
+"""Trip anomaly scores: how far a trip's fare, distance, duration and route are from the usual.
+
+Similar trips are those on the same route (pickup and dropoff zone). Only valid trips
+shape what is usual, through medians and quartiles that absurd values can't stretch, but
+every trip is scored.
+
+A route with few trips says little by itself. Its quartiles are therefore blended with
+those of its pickup zone, and these with those of all trips: the wider group weighs as
+much as ``PRIOR_TRIPS`` trips, so its share fades smoothly as a route gets busier.
+
+The trips are reduced once, in a hash aggregate with a partial step, to counts per route
+and rounded value; quartiles of every group come from those counts. The tables joined
+back have at most one row for each pair of zones, and are broadcast only after their
+size is checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.trips import trip_minutes
+from tidewater.plans.validation import valid_trips
+from tidewater.session import checkpoint_dir
 
-#: Routes with fewer trips than this use their pickup zone's statistics.
-MIN_ROUTE_TRIPS = 30
-#: Quantile sketch accuracy for the medians and quartiles.
-ACCURACY = 1_000
+#: How many trips of its own a route needs to outweigh the wider group.
+PRIOR_TRIPS = 20
 #: Scale that makes the inter-quartile range estimate a standard deviation.
 IQR_TO_SIGMA = 1.349
+#: What each measure is rounded to when values are counted; also its least spread.
+STEPS = {"fare": 0.5, "distance": 0.1, "minutes": 1.0}
+
 
-MEASURES = ("fare", "distance", "minutes", "speed")
+def _measures() -> dict[str, Column]:
+    return {"fare": F.col("fare_amount"), "distance": F.col("trip_distance"), "minutes": trip_minutes()}
 
 
-def _measures(trips: DataFrame) -> DataFrame:
-    minutes = trip_minutes()
-    return trips.select(
-        "*",
-        F.col("fare_amount").alias("m_fare"),
-        F.col("trip_distance").alias("m_distance"),
-        minutes.alias("m_minutes"),
-        F.when(minutes > 0, F.col("trip_distance") / (minutes / 60.0)).alias("m_speed"),
+def _value_counts(trips: DataFrame) -> DataFrame:
+    """Trips per route, measure and rounded value."""
+    values = [
+        F.struct(F.lit(m).alias("measure"), (F.round(c / STEPS[m]) * STEPS[m]).alias("value")) for m, c in _measures().items()
+    ]
+    return (
+        trips.select("pickup_zone", "dropoff_zone", F.inline(F.array(*values)))
+        .groupBy("pickup_zone", "dropoff_zone", "measure", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def _stats(df: DataFrame) -> DataFrame:
-    """Route and pickup-zone statistics from one grouping-sets aggregate over the trips."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level")]
-    for m in MEASURES:
-        aggs.append(F.percentile_approx(f"m_{m}", [0.25, 0.5, 0.75], ACCURACY).alias(f"{m}_q"))
-    sets = [["pickup_zone", "dropoff_zone"], ["pickup_zone"]]
-    return df.groupingSets(sets, "pickup_zone", "dropoff_zone").agg(*aggs)
+def _usual(counts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Trips of each group, and the quartiles of every measure."""
+    quartiles = [
+        F.expr(f"percentile(CASE WHEN measure = '{m}' THEN value END, array(0.25, 0.5, 0.75), n)").alias(f"{prefix}_{m}")
+        for m in STEPS
+    ]
+    trips = F.sum(F.when(F.col("measure") == "fare", F.col("n"))).alias(f"{prefix}_trips")
+    return counts.groupBy(*keys).agg(trips, *quartiles)
 
 
-def _level(stats: DataFrame, level: int, keys: list[str], prefix: str) -> DataFrame:
-    cols = [F.col("n").alias(f"{prefix}_n")] + [F.col(f"{m}_q").alias(f"{prefix}_{m}_q") for m in MEASURES]
-    return stats.filter(F.col("level") == level).select(*keys, *cols)
+def _distance(measure: str, value: Column, overall: list[float]) -> Column:
+    """How many spreads ``value`` lies from the route's blended median; NULL without a value."""
+    blended = [F.lit(q) for q in overall]
+    for level in ("zone", "route"):
+        weight = F.coalesce(F.col(f"{level}_trips"), F.lit(0))
+        own = F.col(f"{level}_{measure}")
+        blended = [
+            (weight * F.coalesce(own[i], wider) + PRIOR_TRIPS * wider) / (weight + PRIOR_TRIPS) for i, wider in enumerate(blended)
+        ]
+    low, middle, high = blended
+    return F.abs(value - middle) / F.greatest((high - low) / IQR_TO_SIGMA, F.lit(STEPS[measure]))
 
 
 def route_anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every trip with per-measure robust z-scores and an overall ``anomaly_score``."""
-    measured = _measures(trips)
-    stats = _stats(measured).cache()
-    route = broadcast_if_small(_level(stats, 0, ["pickup_zone", "dropoff_zone"], "r"))
-    zone = broadcast_if_small(_level(stats, 1, ["pickup_zone"], "z"))
-    joined = measured.join(route, ["pickup_zone", "dropoff_zone"], "left").join(zone, ["pickup_zone"], "left")
-    use_route = F.coalesce(F.col("r_n"), F.lit(0)) >= MIN_ROUTE_TRIPS
-    zs = []
-    for m in MEASURES:
-        q = F.when(use_route, F.col(f"r_{m}_q")).otherwise(F.col(f"z_{m}_q"))
-        spread = F.greatest((q[2] - q[0]) / F.lit(IQR_TO_SIGMA), F.lit(1e-6))
-        zs.append(F.abs(F.col(f"m_{m}") - q[1]) / spread)
-    named = [z.alias(f"{m}_z") for z, m in zip(zs, MEASURES)]
-    scored = joined.select(
-        *trips.columns,
-        F.when(use_route, F.col("r_n")).otherwise(F.col("z_n")).cast("bigint").alias("similar_trips"),
-        F.when(use_route, F.lit("route")).otherwise(F.lit("pickup_zone")).alias("compared_with"),
-        *named,
+    """Every trip plus its distance from the usual on each measure and an overall score.
+
+    ``fare_z``, ``distance_z`` and ``minutes_z`` count spreads. ``route_z`` tells how much
+    rarer the dropoff zone is than those that trips from the pickup zone usually go to, in
+    powers of e, or zero. ``anomaly_score`` is the root mean square of those present.
+    ``route_trips`` is the number of valid trips on the route.
+    """
+    checkpoint_dir(trips.sparkSession)
+    counts = _value_counts(valid_trips(trips, zones)).checkpoint()
+    overall = _usual(counts, [], "all").first()
+    routes = _usual(counts, ["pickup_zone", "dropoff_zone"], "route").checkpoint()
+    surprise = -F.log(F.col("route_trips") / F.sum("route_trips").over(Window.partitionBy("pickup_zone")))
+    spread = routes.select("pickup_zone", "route_trips", surprise.alias("surprise")).groupBy("pickup_zone").agg(
+        (F.sum(F.col("route_trips") * F.col("surprise")) / F.sum("route_trips")).alias("usual_surprise")
     )
-    present = [F.coalesce(F.col(f"{m}_z") * F.col(f"{m}_z"), F.lit(0.0)) for m in MEASURES]
-    counted = [F.when(F.col(f"{m}_z").isNotNull(), 1).otherwise(0) for m in MEASURES]
-    n = sum(counted[1:], counted[0])
-    return scored.withColumn(
-        "anomaly_score", F.when(n > 0, F.sqrt(sum(present[1:], present[0]) / n))
+    by_pickup = _usual(counts, ["pickup_zone"], "zone").join(spread, "pickup_zone").checkpoint()
+    joined = trips.join(broadcast_if_small(by_pickup), "pickup_zone", "left").join(
+        broadcast_if_small(routes), ["pickup_zone", "dropoff_zone"], "left"
     )
+    scores = {m: _distance(m, value, overall[f"all_{m}"] or [0.0] * 3) for m, value in _measures().items()}
+    route_trips = F.coalesce("route_trips", F.lit(0))
+    chance = (route_trips + 1) / (F.coalesce("zone_trips", F.lit(0)) + 1)
+    scores["route"] = F.greatest(F.lit(0.0), -F.log(chance) - F.coalesce("usual_surprise", F.lit(0.0)))
+    scored = joined.select(*trips.columns, route_trips.alias("route_trips"), *(z.alias(f"{m}_z") for m, z in scores.items()))
+    squares = reduce(add, (F.coalesce(F.col(f"{m}_z") * F.col(f"{m}_z"), F.lit(0.0)) for m in scores))
+    present = reduce(add, (F.col(f"{m}_z").isNotNull().cast("int") for m in scores))
+    return scored.withColumn("anomaly_score", F.sqrt(squares / present))

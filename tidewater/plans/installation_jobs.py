@@ -119,34 +119,34 @@ def profile_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(installations(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current installations: latest version per id, cleaned, one department."""
-    return inst.current_installations(installations(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current installations: latest version per id, cleaned, one department; of ``columns`` if named."""
+    return inst.current_installations(installations(spark, data_dir), *columns)
 
 
 def installations_per_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installations and distinct customers per city and installation month."""
-    return reports.per_city_month(current(spark, data_dir))
+    return reports.per_city_month(current(spark, data_dir, "ciudad", "fecha_instalacion", "id_cliente"))
 
 
 def active_installations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installations in service on each day of 2015-2024, per product."""
-    return reports.active_per_day(current(spark, data_dir))
+    return reports.active_per_day(current(spark, data_dir, "producto", "fecha_instalacion", "fecha_terminacion"))
 
 
 def installation_tenure_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ended current installations lasted, per product."""
-    return reports.tenure_by_product(current(spark, data_dir))
+    return reports.tenure_by_product(current(spark, data_dir, "producto", "fecha_instalacion", "fecha_terminacion"))
 
 
 def product_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's share of a city's current installations."""
-    return reports.product_mix(current(spark, data_dir))
+    return reports.product_mix(current(spark, data_dir, "ciudad", "producto"))
 
 
 def top_cities_by_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most current installations."""
-    return reports.top_cities(current(spark, data_dir), 10)
+    return reports.top_cities(current(spark, data_dir, "ciudad"), 10)
 
 
 def customer_installation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,4 +238,4 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installations per technician and month, with customers and cities served."""
-    return reports.technician_workload(current(spark, data_dir))
+    return reports.technician_workload(current(spark, data_dir, "tecnico", "fecha_instalacion", "id_cliente", "ciudad"))

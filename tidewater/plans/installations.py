@@ -36,21 +36,21 @@ def clean_installations(raw: DataFrame, department: str = TARGET_DEPARTMENT) ->
     The department filter is applied to the renamed raw column before any
     cleaning expression, so it reaches the Parquet scan as a pushed filter;
     that is equivalent because the department literal is not a missing token.
-    Every other column passes through unchanged and every kept row stays.
+    Every other column passes through unchanged and every kept row stays. ``raw``
+    may lack columns that a report doesn't need.
     """
     if department in MISSING_TOKENS:
         raise ValueError(f"department {department!r} is a missing-value token")
     df = normalize_columns(raw)
     df = filter_equals(df, "DEPARTAMENTO", department)
     df = null_missing_tokens(df)
-    return df.withColumns(
-        {
-            "FECHA_INSTALACION": text_to_date(F.col("FECHA_INSTALACION")),
-            "FECHA_TERMINACION": text_to_date(F.col("FECHA_TERMINACION")),
-            "PRODUCTO": F.coalesce(F.col("PRODUCTO"), F.lit(NO_PRODUCT)),
-            "SERIAL": text_to_int_or_default(F.col("SERIAL"), 0),
-        }
-    )
+    cleaned = {
+        "FECHA_INSTALACION": text_to_date(F.col("FECHA_INSTALACION")),
+        "FECHA_TERMINACION": text_to_date(F.col("FECHA_TERMINACION")),
+        "PRODUCTO": F.coalesce(F.col("PRODUCTO"), F.lit(NO_PRODUCT)),
+        "SERIAL": text_to_int_or_default(F.col("SERIAL"), 0),
+    }
+    return df.withColumns({c: e for c, e in cleaned.items() if c in df.columns})
 
 
 def clean_municipalities(raw: DataFrame, department: str = TARGET_DEPARTMENT) -> DataFrame:
@@ -71,8 +71,13 @@ def latest_installations(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, INSTALLATION_KEY, LOAD_TIME)
 
 
-def current_installations(raw: DataFrame, department: str = TARGET_DEPARTMENT) -> DataFrame:
-    """The current set: latest version per id, then cleaned and filtered (one row per id)."""
+def current_installations(raw: DataFrame, *columns: str, department: str = TARGET_DEPARTMENT) -> DataFrame:
+    """The current set: latest version per id, then cleaned and filtered (one row per id).
+
+    With ``columns``, only those are read, next to the id, department and load time.
+    """
+    if columns:
+        raw = raw.select(*dict.fromkeys([INSTALLATION_KEY, "departamento", LOAD_TIME, *columns]))
     return clean_installations(latest_installations(raw), department)
 
 

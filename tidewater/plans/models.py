@@ -28,6 +28,8 @@ TEST_FROM = dt.datetime(2024, 12, 1)
 TEST_UNTIL = dt.datetime(2025, 1, 1)
 #: Installations from this date on are scored; earlier ones train the model.
 SCORE_FROM = dt.date(2022, 1, 1)
+#: Training rows from this date on choose the features.
+VALIDATE_FROM = dt.date(2021, 1, 1)
 
 #: Rank resolution of the median of absolute errors (error about n / accuracy ranks).
 MEDIAN_ACCURACY = 100_000
@@ -125,37 +127,52 @@ def _category(c: F.Column) -> F.Column:
     return F.when(c.isNull() | (c == ""), F.lit("<none>")).otherwise(c)
 
 
+#: Feature sets that the termination model chooses from.
+RISK_FEATURES = {
+    "fee": ["fee_v", "fee_missing"],
+    "fee and product": ["fee_v", "fee_missing", "product_v"],
+    "fee, product and city": ["fee_v", "fee_missing", "product_v", "city_v"],
+}
+
+
+def _risk_model(features: list[str]) -> Pipeline:
+    return Pipeline(stages=[
+        StringIndexer(inputCols=["product", "city"], outputCols=["product_i", "city_i"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["product_i", "city_i"], outputCols=["product_v", "city_v"], handleInvalid="keep"),
+        QuantileDiscretizer(inputCol="fee", outputCol="fee_b", numBuckets=5, handleInvalid="keep"),
+        OneHotEncoder(inputCol="fee_b", outputCol="fee_v", handleInvalid="keep"),
+        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+
+
 def termination_scores(installations: DataFrame) -> DataFrame:
-    """Risk that an installation ends, from its product and monthly fee.
-
-    Trains a logistic model on the current installations installed before
-    2022 (label: a termination date is present) and scores those installed
-    from 2022 on. The fee enters as five quantile buckets (fitted on the
-    training rows with a distributed quantile sketch), since its effect on
-    ending is a step rather than a slope. The city and the installation date
-    were tried as features and dropped: neither carried over to the later
-    installations, where they lowered the held-out ranking. Returns
-    ``ID_INSTALACION`` and ``risk`` in [0, 1].
+    """Risk that an installation ends, from its product, monthly fee and city.
+
+    Trains a logistic model on the current installations installed before 2022
+    (label: a termination date is present) and scores those installed from 2022 on.
+    The features are chosen among ``RISK_FEATURES`` without looking at those: each
+    set is fitted on installations before 2021 and judged on the year 2021. The fee
+    enters as five quantile buckets, since its effect is a step rather than a slope.
+    Returns ``ID_INSTALACION`` and ``risk`` in [0, 1].
     """
-    cur = current_installations(installations).filter(F.col("FECHA_INSTALACION").isNotNull())
-    feats = cur.select(
+    needed = ["producto", "valor_mensual", "ciudad", "fecha_instalacion", "fecha_terminacion"]
+    cur = current_installations(installations, *needed).filter(F.col("FECHA_INSTALACION").isNotNull())
+    rows = cur.select(
         "ID_INSTALACION",
         "FECHA_INSTALACION",
         F.col("FECHA_TERMINACION").isNotNull().cast("double").alias("label"),
         _category(F.upper(F.trim(F.col("PRODUCTO")))).alias("product"),
+        _category(F.upper(F.trim(F.col("CIUDAD")))).alias("city"),
         F.coalesce(F.col("VALOR_MENSUAL"), F.lit(0.0)).alias("fee"),
         F.col("VALOR_MENSUAL").isNull().cast("double").alias("fee_missing"),
     )
-    train = feats.filter(F.col("FECHA_INSTALACION") < F.lit(SCORE_FROM))
-    score = feats.filter(F.col("FECHA_INSTALACION") >= F.lit(SCORE_FROM))
-    idx = StringIndexer(inputCol="product", outputCol="product_i", handleInvalid="keep")
-    hot = OneHotEncoder(inputCol="product_i", outputCol="product_v", handleInvalid="keep")
-    buckets = QuantileDiscretizer(inputCol="fee", outputCol="fee_b", numBuckets=5, handleInvalid="keep")
-    fee_hot = OneHotEncoder(inputCol="fee_b", outputCol="fee_v", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["fee_v", "fee_missing", "product_v"], outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[idx, hot, buckets, fee_hot, assembler, lr]).fit(train)
-    scored = model.transform(score)
-    return scored.select(
-        "ID_INSTALACION", vector_to_array("probability")[1].cast("double").alias("risk")
-    )
+    installed = F.col("FECHA_INSTALACION")
+    train = rows.filter(installed < F.lit(SCORE_FROM)).persist()
+    earlier, validation = train.filter(installed < F.lit(VALIDATE_FROM)), train.filter(installed >= F.lit(VALIDATE_FROM))
+    judge = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
+    best = max(RISK_FEATURES.values(), key=lambda f: judge.evaluate(_risk_model(f).fit(earlier).transform(validation)))
+    model = _risk_model(best).fit(train)
+    train.unpersist()
+    scored = model.transform(rows.filter(installed >= F.lit(SCORE_FROM)))
+    return scored.select("ID_INSTALACION", vector_to_array("probability")[1].cast("double").alias("risk"))
