@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.clustering import kmeans
 from tidewater.plans.anomalies import route_anomaly_scores
+from tidewater.plans.validation import valid_trips
 from tidewater.plans import installation_jobs as ij
 from tidewater.plans import trip_jobs as tj
 
@@ -189,3 +190,14 @@ def test_defect_report_agrees_with_failing_ids(spark, sf_dir):
     assert len(report) == 7
     assert {rule: r.failing_ids for rule, r in report.items() if r.failing_ids} == {r[0]: r[1] for r in fails}
     assert {r.total_rows for r in report.values()} == {ij.installations(spark, sf_dir).count()}
+
+
+def test_demand_forecast_beats_the_plain_mean(spark, sf_dir):
+    forecast = tj.zone_demand_forecast(spark, sf_dir)
+    valid = valid_trips(tj.trips(spark, sf_dir), tj.zones(spark, sf_dir))
+    day = F.to_date("pickup_at")
+    actual = valid.filter(day >= F.lit("2024-12-01")).groupBy(F.col("pickup_zone").alias("zone_id"), day.alias("day")).agg(F.count("*").alias("n"))
+    means = valid.filter(day < F.lit("2024-12-01")).groupBy(F.col("pickup_zone").alias("zone_id")).agg((F.count("*") / 335).alias("mean"))
+    both = forecast.join(actual, ["zone_id", "day"], "left").join(means, "zone_id", "left").fillna(0)
+    r = both.agg(F.count("*"), F.avg(F.pow(F.col("forecast") - F.col("n"), 2)), F.avg(F.pow(F.col("mean") - F.col("n"), 2))).first()
+    assert r[0] == 265 * 31 and r[1] <= 1.05 * r[2]

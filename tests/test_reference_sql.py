@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_bag
+from tidewater.plans import city_names, fleet, retention
 from tidewater.plans import installation_jobs as ij
 from tidewater.plans import installation_sql as isql
 from tidewater.plans import lookup_jobs as lj
@@ -61,6 +62,13 @@ CASES = [
     (tj.tip_rate_by_payment, tsql.TIP_RATE_BY_PAYMENT_SQL),
     (tj.heavy_hitter_pickup_zones, tsql.HEAVY_HITTER_PICKUP_ZONES_SQL),
     (tj.borough_flow_matrix, tsql.BOROUGH_FLOW_MATRIX_SQL),
+    (tj.audit_monthly_trips, tsql.AUDIT_MONTHLY_TRIPS_SQL),
+    (tj.fleet_peak_by_hour, fleet.FLEET_PEAK_BY_HOUR_SQL),
+    (oj.clean_sales_orders, tsql.CLEAN_SALES_ORDERS_SQL),
+    (oj.products_bought_together, tsql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (ij.installation_survival_curve, retention.INSTALLATION_SURVIVAL_CURVE_SQL),
+    (ij.monthly_revenue_movements, retention.MONTHLY_REVENUE_MOVEMENTS_SQL),
+    (ij.match_city_names, city_names.MATCH_CITY_NAMES_SQL),
 ]
 
 

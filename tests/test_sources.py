@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tidewater.sources.files import read_csv, read_records, read_typed
+from tidewater.sources.files import infer_column_types, read_csv, read_records, read_typed
 
 SCHEMA = StructType(
     [
@@ -112,3 +112,23 @@ def test_paged_records_fail_on_a_missing_page(spark):
     df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=1, pages=2)
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_csv_types_come_from_all_values(spark):
+    rows = [(str(i), "1", " 7 ", "1.5", None, "2024-01-01", "1") for i in range(500)]
+    rows += [("-9223372036854775808", "x", "+8", "2e3", None, "", "9223372036854775808")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string")
+    found = {r.column_name: (r.position, r.inferred_type, r.missing) for r in infer_column_types(df).collect()}
+    assert found == {
+        "a": (1, "bigint", 0), "b": (2, "string", 0), "c": (3, "bigint", 0), "d": (4, "double", 0),
+        "e": (5, "double", 501), "f": (6, "string", 0), "g": (7, "double", 0),
+    }
+
+
+def test_csv_without_a_schema(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write('id,price,name\n 1 ,2.5,"a, ""b"""\n2,NA,\n')
+    df = read_csv(spark, folder)
+    assert df.dtypes == [("id", "bigint"), ("price", "double"), ("name", "string")]
+    assert sorted(map(tuple, df.collect())) == [(1, 2.5, 'a, "b"'), (2, None, None)]

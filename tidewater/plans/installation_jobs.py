@@ -18,6 +18,7 @@ from tidewater.functions.numbers import int_or_default
 from tidewater.operators.columns import filter_equals
 from tidewater.operators.joins import lookup_join
 from tidewater.operators.profile import profile_columns
+from tidewater.plans import city_names, retention
 from tidewater.plans import installation_reports as reports
 from tidewater.plans import installations as inst
 from tidewater.plans.publishing import enrich_and_publish
@@ -239,3 +240,24 @@ def termination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installations per technician and month, with customers and cities served."""
     return reports.technician_workload(current(spark, data_dir, "tecnico", "fecha_instalacion", "id_cliente", "ciudad"))
+
+
+def installation_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of installations still in service after each length of time, per product."""
+    last_day = installations(spark, data_dir).agg(F.to_date(F.max("fecha_carga"))).first()[0]
+    return retention.survival_curve(current(spark, data_dir, "producto", "fecha_instalacion", "fecha_terminacion"), last_day)
+
+
+def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's recurring revenue: new, returning, growing, shrinking and lost customers."""
+    needed = installations(spark, data_dir).select(
+        "id_instalacion", "id_cliente", "fecha_instalacion", "fecha_terminacion", "valor_mensual", "fecha_carga"
+    )
+    return retention.revenue_movements(inst.latest_installations(needed))
+
+
+def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipality that each city name means, to recover rows the exact join drops."""
+    return city_names.match_city_names(
+        inst.clean_installations(installations(spark, data_dir)), inst.clean_municipalities(municipalities(spark, data_dir))
+    )

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.dedupe import drop_exact_duplicates
 from tidewater.plans import orders
 from tidewater.plans.publishing import load_raw
+from tidewater.session import checkpoint_dir
+from tidewater.sinks.tables import ensure_namespace, namespace_of, replace_table
 from tidewater.sources.files import read_typed
 
 #: Raw catalog table the sales rows are loaded into.
 RAW_SALES_TABLE = "sales.sales_data_raw"
+#: Clean sales rows, and those set aside with the reason.
+CLEAN_SALES_TABLE = "sales.sales_data_clean"
+REJECTED_SALES_TABLE = "quarantine.sales_data_rejected"
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +46,18 @@ def customer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw sales rows, uncleaned, into the raw sales table and read them back."""
     return load_raw(spark, sales(spark, data_dir), orders.SALES_SCHEMA, RAW_SALES_TABLE)
+
+
+def clean_sales_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean sales rows to their own table and set the others aside; returns both with the reason."""
+    checkpoint_dir(spark)
+    rows = orders.sort_out(sales(spark, data_dir)).checkpoint()
+    for table, chosen in ((CLEAN_SALES_TABLE, rows.filter("reason IS NULL").drop("reason")), (REJECTED_SALES_TABLE, rows.filter("reason IS NOT NULL"))):
+        ensure_namespace(spark, namespace_of(table))
+        replace_table(chosen, table)
+    return rows
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products the same buyers purchase more often than chance."""
+    return orders.bought_together(sales(spark, data_dir))

@@ -52,3 +52,46 @@ def buyer_totals(sales: DataFrame) -> DataFrame:
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
+
+
+def sort_out(sales: DataFrame) -> DataFrame:
+    """Each distinct sales row with its order day, and why it can't be used as it is, if so.
+
+    ``reason`` is ``INCOMPLETE`` where a field or a valid day is missing, ``CONFLICT`` where
+    other rows share the ``order_id``, and NULL for clean rows.
+    """
+    rows = drop_exact_duplicates(sales)
+    shared = rows.filter("order_id IS NOT NULL").groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    fields = ["order_id", "customer_id", "product", "quantity", "price", "order_day"]
+    incomplete = F.lit(False)
+    for name in fields:
+        incomplete = incomplete | F.col(name).isNull()
+    reason = F.when(incomplete, "INCOMPLETE").when(F.col("n").isNotNull(), "CONFLICT")
+    return rows.withColumn("order_day", iso_day_prefix(F.col("order_date"))).join(shared, "order_id", "left").select(*fields, reason.alias("reason"))
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products with common buyers, and how much more often than by chance (``lift``).
+
+    Buyers are first counted by the set of products they bought, so pairs are formed once for
+    each different set and not for each buyer.
+    """
+    baskets = (
+        sales.filter("customer_id IS NOT NULL AND product IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_set("product")).alias("basket"))
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    buyers = baskets.select(F.explode("basket").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("buyers"))
+    everyone = baskets.agg(F.sum("n")).first()[0] or 0
+    pairs = (
+        baskets.select("basket", "n", F.explode("basket").alias("product_a"))
+        .select("n", "product_a", F.explode(F.expr("filter(basket, p -> p > product_a)")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("n").alias("buyers_both"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"product_{side}")
+    lift = F.col("buyers_both") * F.lit(float(everyone)) / F.col("buyers_a") / F.col("buyers_b")
+    return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", lift.alias("lift"))

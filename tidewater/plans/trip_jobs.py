@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.dedupe import drop_exact_duplicates
 from tidewater.operators.profile import preview, profile_numeric
+from tidewater.plans import fleet
 from tidewater.plans import trips as tp
 from tidewater.plans.publishing import promote
-from tidewater.plans.validation import invalid_trips, valid_trips
+from tidewater.plans.validation import invalid_trips, valid_trips, with_failing_flag
 from tidewater.sinks.tables import ensure_namespace, namespace_of, replace_table
 from tidewater.sources.files import dataset, read_parquet
 
 #: Gold catalog table of promoted trips.
 GOLD_TRIPS = "gold.yellowtrip"
+#: Monthly batches of trips that await or failed their audit.
+STAGED_TRIPS = "staging.yellowtrip_batches"
 #: Tables the validity split writes.
 QUARANTINE_TRIPS = "quarantine.yellowtrip_invalid"
 CLEAN_TRIPS = "silver.yellowtrip_valid"
@@ -145,3 +151,34 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean amount and mean distance for each pickup-to-dropoff borough pair."""
     return tp.borough_flows(trips(spark, data_dir), zones(spark, data_dir))
+
+
+def fleet_peak_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour of 2024, the most distinct valid trips under way at once."""
+    return fleet.peak_by_hour(drop_exact_duplicates(valid_trips(trips(spark, data_dir), zones(spark, data_dir))))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips expected from each zone on each day of December 2024, learned from the months before."""
+    z = zones(spark, data_dir)
+    return fleet.demand_forecast(valid_trips(trips(spark, data_dir), z), z, dt.date(2024, 1, 1), dt.date(2024, 12, 1), 31)
+
+
+def audit_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each month's trips and publish the months with at most a quarter of failing rows.
+
+    Every trip is staged with its month and whether it breaks a rule. Months that fail
+    stay in staging; the gold table is replaced once, by the rows of those that pass.
+    """
+    given = trips(spark, data_dir)
+    for table in (STAGED_TRIPS, GOLD_TRIPS):
+        ensure_namespace(spark, namespace_of(table))
+    month = F.trunc(F.to_date("pickup_at"), "month")
+    batches = replace_table(with_failing_flag(given, zones(spark, data_dir), "failing").withColumn("batch_month", month), STAGED_TRIPS)
+    rows, failing = F.count(F.lit(1)), F.count_if(F.col("failing"))
+    found = batches.groupBy("batch_month").agg(rows.alias("rows"), failing.alias("failing_rows"), (4 * failing <= rows).alias("published"))
+    audit = found.collect()  # one row for each month
+    passed = [r["batch_month"] for r in audit if r["published"]]
+    in_passed = F.coalesce(F.col("batch_month").isin(passed), F.lit(None in passed))
+    replace_table(batches.filter(in_passed).select(*given.columns), GOLD_TRIPS)
+    return spark.createDataFrame(audit, found.schema).withColumnRenamed("batch_month", "month")

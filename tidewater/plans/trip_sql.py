@@ -42,6 +42,14 @@ r AS (
 SELECT * FROM r WHERE rule IS NOT NULL
 """
 
+AUDIT_MONTHLY_TRIPS_SQL = f"""
+WITH bad AS (SELECT DISTINCT * EXCLUDE (rule) FROM ({INVALID_TRIPS_QUARANTINE_SQL}) AS q),
+m AS (
+  SELECT date_trunc('month', t.pickup_at)::DATE AS month, md5(t::VARCHAR) IN (SELECT md5(bad::VARCHAR) FROM bad) AS failing FROM trips AS t)
+SELECT month, count(*) AS rows, count(*) FILTER (failing) AS failing_rows, 4 * count(*) FILTER (failing) <= count(*) AS published
+FROM m GROUP BY month
+"""
+
 TRIPS_WITH_ZONE_NAMES_SQL = """
 SELECT t.*, p.borough AS pickup_borough, p.zone_name AS pickup_zone_name,
   d.borough AS dropoff_borough, d.zone_name AS dropoff_zone_name
@@ -136,3 +144,21 @@ LEFT JOIN trip_zones AS p ON t.pickup_zone = p.zone_id
 LEFT JOIN trip_zones AS d ON t.dropoff_zone = d.zone_id
 GROUP BY 1, 2
 """
+
+CLEAN_SALES_ORDERS_SQL = f"""
+WITH d AS (SELECT order_id, customer_id, product, quantity, price, {_ORDER_DAY} AS order_day, count(*) OVER (PARTITION BY order_id) AS n
+  FROM ({DEDUPE_ORDERS_SQL}) AS o)
+SELECT * EXCLUDE (n), CASE
+  WHEN order_id IS NULL OR customer_id IS NULL OR product IS NULL OR quantity IS NULL OR price IS NULL OR order_day IS NULL THEN 'INCOMPLETE'
+  WHEN n > 1 THEN 'CONFLICT' END AS reason
+FROM d
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id AS c, product AS p FROM shop_orders WHERE customer_id IS NOT NULL AND product IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS buyers_both, any_value(nx.n) AS buyers_a, any_value(ny.n) AS buyers_b,
+  count(*)::DOUBLE * (SELECT count(DISTINCT c) FROM b) / any_value(nx.n) / any_value(ny.n) AS lift
+FROM b AS x JOIN b AS y ON x.c = y.c AND x.p < y.p JOIN n AS nx ON nx.p = x.p JOIN n AS ny ON ny.p = y.p
+GROUP BY x.p, y.p
+"""

@@ -174,3 +174,8 @@ def valid_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip records that break no rule."""
     flagged = _with_zone_flags(trips, zones)
     return flagged.filter(~breaks_any(_trip_rules())).select(*[F.col(f"`{c}`") for c in trips.columns])
+
+
+def with_failing_flag(trips: DataFrame, zones: DataFrame, name: str) -> DataFrame:
+    """Every trip record, with whether it breaks a rule."""
+    return _with_zone_flags(trips, zones).select(*[F.col(f"`{c}`") for c in trips.columns], breaks_any(_trip_rules()).alias(name))

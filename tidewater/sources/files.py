@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.functions.missing import MISSING_TOKENS, token_to_null
+from tidewater.functions.numbers import DECIMAL_TEXT, strip_spaces
 
 
 def read_parquet(spark: SparkSession, uri: str) -> DataFrame:
@@ -38,25 +39,64 @@ def read_typed(spark: SparkSession, uri: str, schema: StructType, fmt: str = "pa
     return df.select(*cols)
 
 
+def infer_column_types(text: DataFrame) -> DataFrame:
+    """The narrowest type that holds every value of each text column.
+
+    ``bigint`` if each value is digits with an optional sign, within 64 bits; otherwise
+    ``double`` if each is a decimal number; otherwise ``string``. Surrounding spaces and NULLs
+    don't count, and a column of NULLs is ``double``. All rows are judged, in one aggregate with
+    a partial step. Returns ``position`` (from 1), ``column_name``, ``inferred_type`` and
+    ``missing`` (its NULLs).
+    """
+    counts = []
+    for i, name in enumerate(text.columns, 1):
+        value = strip_spaces(F.col(f"`{name}`"))
+        whole = value.rlike("^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
+        counts.append(
+            F.struct(
+                F.lit(i).alias("position"), F.lit(name).alias("column_name"), F.count(value).alias("present"),
+                F.count_if(whole).alias("whole"), F.count_if(value.rlike(DECIMAL_TEXT)).alias("decimal"),
+                F.count_if(value.isNull()).alias("missing"),
+            )
+        )
+    found = text.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    kind = F.expr("CASE WHEN present > 0 AND whole = present THEN 'bigint' WHEN decimal = present THEN 'double' ELSE 'string' END")
+    return found.select("position", "column_name", kind.alias("inferred_type"), "missing")
+
+
 def read_csv(
     spark: SparkSession,
     uri: str,
-    schema: StructType,
+    schema: StructType | None = None,
     null_tokens: tuple[str, ...] = MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """CSV files with a header, read under a declared schema.
+    """CSV files with a header, read under a declared schema or one found from all values.
 
     Every field is first read as text so that a whole field equal to a missing
     token (exact, case-sensitive, untrimmed) becomes NULL whatever its column
     type; then each column is cast to its declared type with ``try_cast``.
-    Quoted fields keep commas and line breaks and a doubled quote reads as one.
+    Quoted fields keep commas and line breaks and a doubled quote reads as one. Without
+    a schema, names come from the header and types from ``infer_column_types``.
 
     ``multiline`` must stay on when quoted fields may hold line breaks; each
     file is then read by one task, so land files of bounded size.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (
+    raw = read_csv_text(spark, uri, schema.names if schema else None, null_tokens, multiline)
+    if schema is None:
+        kinds = {r["column_name"]: r["inferred_type"] for r in infer_column_types(raw).collect()}
+    else:
+        kinds = {f.name: f.dataType for f in schema.fields if not isinstance(f.dataType, StringType)}
+    return raw.select(
+        *(strip_spaces(F.col(f"`{c}`")).try_cast(kinds[c]).alias(c) if kinds.get(c, "string") != "string" else F.col(f"`{c}`") for c in raw.columns)
+    )
+
+
+def read_csv_text(
+    spark: SparkSession, uri: str, names: list[str] | None = None, null_tokens: tuple[str, ...] = MISSING_TOKENS, multiline: bool = True
+) -> DataFrame:
+    """CSV files with a header, every field as text; fields equal to a missing token are NULL."""
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
@@ -65,17 +105,11 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .schema(text_schema)
-        .csv(uri)
     )
-    cols = []
-    for f in schema.fields:
-        kept = token_to_null(f.name, null_tokens)
-        if isinstance(f.dataType, StringType):
-            cols.append(kept.alias(f.name))
-        else:
-            cols.append(kept.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    if names:
+        reader = reader.schema(StructType([StructField(n, StringType(), True) for n in names]))
+    raw = reader.csv(uri)
+    return raw.select(*(token_to_null(c, null_tokens).alias(c) for c in raw.columns))
 
 
 def read_records(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
