@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.automaton import SuffixAutomaton
-from tidewater.llm.store import edited, saved
+from tidewater.llm.store import edited, in_parts, saved
 
 #: Words of test items in one automaton; a broadcast of about 50 MB at most.
 BLOCK_WORDS = 100_000
@@ -100,7 +100,7 @@ def match_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
         matcher = docs.sparkSession.sparkContext.broadcast(ItemMatcher(block, width))
 
         def stream(batches, matcher=matcher):
-            for batch in batches:
+            for batch in in_parts(batches):
                 rows, _, hits, items = batch.columns
                 counts = []
                 hits, items = hits.to_pylist(), items.to_pylist()

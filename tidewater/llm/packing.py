@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.store import saved
+from tidewater.llm.store import in_parts, saved
 
 #: Pieces of one length that one task ranks.
 _PART_ROWS = 10_000
@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def pieces(batches):
         encoder = _encoder(tokenizer.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = encoder.encode(text) + end

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.store import edited
+from tidewater.llm.store import edited, in_parts
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -284,14 +284,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", lines: list[tupl
     kind = "array<struct<kind: string, start: int, end: int, fixed: boolean>>"
 
     def spans(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [
-                    [dict(kind=k, start=a, end=b, fixed=fixed) for k, a, b, fixed in sorted([(*s, True) for s in base] + [(*s, False) for s in more], key=lambda s: (KINDS.index(s[0]), s[1]))]
-                    for base, more in find_all([t or "" for t in part.column(0).field(text_col).to_pylist()], labeller.value)
-                ]
-                yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())])))], ["row", "spans"])
+        for part in in_parts(batches):
+            found = [
+                [dict(kind=k, start=a, end=b, fixed=fixed) for k, a, b, fixed in sorted([(*s, True) for s in base] + [(*s, False) for s in more], key=lambda s: (KINDS.index(s[0]), s[1]))]
+                for base, more in find_all([t or "" for t in part.column(0).field(text_col).to_pylist()], labeller.value)
+            ]
+            yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("fixed", pa.bool_())])))], ["row", "spans"])
 
     given = docs.select(F.struct("*").alias("row"))
     return given.mapInArrow(spans, given.select("row", F.expr(f"cast(null as {kind})").alias("spans")).schema)

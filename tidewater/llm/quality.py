@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.store import in_parts
 from tidewater.llm.words import Spans, WordHashes, split_words
 
 _FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_marks", "n_distinct")
@@ -62,7 +63,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of the document) and the counts that the rules use, over the whole text."""
     def features(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             found = np.array([_measured(t.as_py(), hashes) for t in batch.column(0).field(text_col)], np.int64).reshape(batch.num_rows, len(_FEATURES))
             yield pa.record_batch([batch.column(0), *(pa.array(c) for c in found.T)], ["row", *_FEATURES])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +22,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds how many texts a task unpacks at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def edited(found: DataFrame, column: str, marks: str, edit: Callable[[str, list], str]) -> DataFrame:
     """The documents in ``row``, with ``edit(value, marks)`` in ``column`` where there are marks."""
     schema = found.select("row.*").schema
     at = schema.names.index(column)
 
     def rows(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             columns = batch.column(0).flatten()
             values = zip(columns[at].to_pylist(), batch.column(1).to_pylist())
             columns[at] = pa.array([edit(v, m) if m else v for v, m in values], columns[at].type)
