@@ -96,3 +96,28 @@ def test_failed_window_rerun_keeps_the_window(spark, small_dir):
         enrich_window(_stopping(inst, "direccion"), muni, table, *whole, AS_OF)
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == rows > 0
+
+
+def test_purge_takes_only_customers_whose_every_service_ended(spark):
+    from tidewater.plans.publishing import purge_customers
+    from tidewater.plans.retention import expired_customers
+
+    loads = [
+        (1, 10, "2019-01-01", 1), (2, 10, "1/2/2019", 1),  # all ended
+        (3, 11, "2019-01-01", 1), (4, 11, None, 1),  # one runs
+        (5, 12, "2019-01-01", 1), (5, 12, "2021-01-01", 2),  # the later load counts
+        (6, 13, "2019-02-30", 1), (7, None, "2019-01-01", 1),
+        (8, 14, "2020-07-01", 1),
+    ]
+    raw = spark.createDataFrame(loads, "id_instalacion long, id_cliente long, fecha_terminacion string, fecha_carga int")
+    expired = expired_customers(raw, dt.date(2020, 7, 1))
+    assert [r[0] for r in expired.collect()] == [10]
+    table, bronze = "t_pub.purged", os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bronze")
+    ensure_namespace(spark, "t_pub")
+    from tidewater.sinks.tables import replace_table
+
+    replace_table(raw.select(F.col("id_cliente").alias("ID_CLIENTE"), "id_instalacion"), table)
+    for _ in range(2):  # purging again changes nothing
+        left = purge_customers(expired, bronze, table)
+        assert sorted(r.id_instalacion for r in left.collect()) == [3, 4, 5, 5, 6, 7, 8]
+        assert as_bag(spark.read.parquet(bronze).collect()) == as_bag(left.collect())

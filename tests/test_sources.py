@@ -75,7 +75,7 @@ def test_paged_records_read_every_page(spark):
         for i in range(7)
     ]
     del records[2]["nom_mpio"]
-    for page in range(3):
+    for page in range(6):  # three with records, then what each task meets past the end
         with open(os.path.join(folder, f"page-{page}.json"), "w", encoding="utf-8") as fh:
             json.dump(records[page * 3:(page + 1) * 3], fh)
     schema = StructType(
@@ -90,7 +90,7 @@ def test_paged_records_read_every_page(spark):
             ),
         ]
     )
-    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=3, records=7)
+    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=3, tasks=3)
     assert df.rdd.getNumPartitions() == 3
     rows = sorted(df.collect())
     assert len(rows) == 7
@@ -109,7 +109,7 @@ def test_paged_records_fail_on_a_missing_page(spark):
     with open(os.path.join(folder, "page-0.json"), "w", encoding="utf-8") as fh:
         json.dump([{"id": 1}], fh)
     schema = StructType([StructField("id", LongType(), True)])
-    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=1, pages=2)
+    df = read_paged_records(spark, "file://" + folder + "/page-{page}.json", schema, page_size=1, tasks=1)
     with pytest.raises(Exception):
         df.collect()
 
@@ -132,3 +132,28 @@ def test_csv_without_a_schema(spark):
     df = read_csv(spark, folder)
     assert df.dtypes == [("id", "bigint"), ("price", "double"), ("name", "string")]
     assert sorted(map(tuple, df.collect())) == [(1, 2.5, 'a, "b"'), (2, None, None)]
+
+
+def test_data_sets_of_changing_columns_become_one_table(spark):
+    import pytest
+
+    from tidewater.sources.files import read_unified
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}")
+        return f"{folder}/{name}"
+
+    old = land("old", [(1.0, "a"), (None, "b"), (1.0, "a")], "Fee double, note string")
+    new = land("new", [("c", 2, 0.5)], "note string, fee int, extra double")
+    target = StructType.fromDDL("fee int, note string, extra double")
+    rows = read_unified(spark, [new, old], target)
+    assert rows.schema == target
+    expected = [(1, "a", None), (1, "a", None), (2, "c", 0.5), (None, "b", None)]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(expected, key=str)
+    for i, value in enumerate((1.5, 3e9, float("nan"))):
+        with pytest.raises(Exception, match="can't be stored as int"):
+            read_unified(spark, [old, land(f"bad-{i}", [(value,)], "fee double")], target).collect()
+    with pytest.raises(ValueError, match="surcharge"):
+        read_unified(spark, [land("unknown", [(1,)], "surcharge int")], target)

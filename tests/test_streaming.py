@@ -99,3 +99,29 @@ def test_running_counts_take_late_rows(spark):
     import datetime as dt
 
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [("PUERTO", dt.date(2020, 1, 5), 3)]
+
+
+def test_a_later_change_of_the_lookup_does_not_reach_the_stream(spark, monkeypatch):
+    from tidewater.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, lookup = f"{root}/landing", f"{root}/lookup"
+    towns = "cod_mpio string, cod_dpto string, nom_dpto string, nom_mpio string, tipo string, latitud string, longitud string, geo_municipio string"
+
+    def register(latitude):
+        spark.createDataFrame([("76001", "76", "VALLE DEL CAUCA", "PUERTO", "M", latitude, "-76.5", None)], towns).write.mode("overwrite").parquet(lookup)
+
+    register("3.4")
+    spark.createDataFrame([_installation(1, "PUERTO", "2020-01-05", "2020-01-06 10:00:00")], INSTALL_SCHEMA).write.parquet(landing)
+    start = jobs.append_stream
+
+    def changed_first(*args):
+        register("9.9")
+        return start(*args)
+
+    monkeypatch.setattr(jobs, "append_stream", changed_first)
+    ensure_namespace(spark, "t_stream")
+    schema = spark.read.parquet(landing).schema
+    query = jobs.enrich_installations_stream(spark, landing, schema, spark.read.parquet(lookup), "t_stream.enriched", f"{root}/ckpt", "2025-01-01")
+    await_and_refresh(spark, query, "t_stream.enriched")
+    assert [r.LATITUD for r in spark.table("t_stream.enriched").collect()] == [3.4]

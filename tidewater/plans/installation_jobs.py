@@ -21,7 +21,7 @@ from tidewater.operators.profile import profile_columns
 from tidewater.plans import city_names, retention
 from tidewater.plans import installation_reports as reports
 from tidewater.plans import installations as inst
-from tidewater.plans.publishing import enrich_and_publish
+from tidewater.plans.publishing import enrich_and_publish, purge_customers
 from tidewater.plans.validation import defect_report, installation_failures, valid_installations
 from tidewater.session import resolve_as_of, zone_uri
 from tidewater.sinks.files import publish
@@ -108,6 +108,12 @@ def enrich_installations(spark: SparkSession, data_dir: str, as_of: dt.date | st
     )
 
 
+def purge_expired_customers(spark: SparkSession, data_dir: str, ended_before: dt.date) -> DataFrame:
+    """Delete customers whose service ended before a day from bronze and gold; returns the gold table."""
+    expired = retention.expired_customers(installations(spark, data_dir), ended_before)
+    return purge_customers(expired, zone_uri(spark, BRONZE_ZONE, BRONZE_PREFIX), GOLD_INSTALLATIONS)
+
+
 def quarantine_unmatched_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned installations the coordinate join drops, written to their own table."""
     missed = inst.unmatched_installations(installations(spark, data_dir), municipalities(spark, data_dir))

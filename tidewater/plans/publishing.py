@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.installations import LOAD_TIME, TARGET_DEPARTMENT, enrich_installations
 from tidewater.session import resolve_as_of
 from tidewater.sinks import storage
@@ -64,6 +65,20 @@ def enrich_and_publish(
         return replace_table(ready, table)
 
 
+def purge_customers(customers: DataFrame, bronze_uri: str, table: str) -> DataFrame:
+    """Delete all rows of ``customers`` (``id_cliente``) from ``table`` and the files under ``bronze_uri``.
+
+    The rows that stay are taken from ``table`` and staged; then they replace the bronze
+    files and, last, the table. So a purge that stops part-way still has every row in
+    the table, and running it again completes both. Rows without a customer stay.
+    """
+    gold = customers.sparkSession.read.table(table)
+    gone = broadcast_if_small(customers.select(F.col("id_cliente").alias("_gone")))
+    with staged(gold.join(gone, gold["ID_CLIENTE"] == F.col("_gone"), "left_anti")) as ready:
+        place(ready, bronze_uri)
+        return replace_table(ready, table)
+
+
 def promote(spark: SparkSession, uri: str, table: str) -> DataFrame:
     """Copy Parquet data at ``uri`` unchanged into ``table``, creating its namespace.
 

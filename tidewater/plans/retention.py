@@ -8,9 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import text_to_date
+from tidewater.operators.dedupe import latest_per_key
 from tidewater.plans.installation_sql import CURRENT_INSTALLATIONS_SQL, LATEST_INSTALLATION_VERSION_SQL, _date
 
 
+def expired_customers(installations: DataFrame, ended_before: dt.date) -> DataFrame:
+    """``id_cliente`` of customers whose every installation ended before a day.
+
+    The latest version of each installation counts. One without a readable termination
+    date may still be running and keeps its customer.
+    """
+    used = installations.select("id_instalacion", "id_cliente", "fecha_terminacion", "fecha_carga")
+    ended = F.coalesce(text_to_date(F.col("fecha_terminacion")) < F.lit(ended_before), F.lit(False))
+    latest = latest_per_key(used, "id_instalacion", "fecha_carga").filter("id_cliente is not null")
+    return latest.groupBy("id_cliente").agg(F.every(ended).alias("expired")).filter("expired").select("id_cliente")
+
+
 def survival_curve(current: DataFrame, last_day: dt.date) -> DataFrame:
     """Share of each product's installations still in service after each tenure in days.
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.operators.dedupe import drop_exact_duplicates
 from tidewater.operators.profile import preview, profile_numeric
@@ -14,7 +15,7 @@ from tidewater.plans import trips as tp
 from tidewater.plans.publishing import promote
 from tidewater.plans.validation import invalid_trips, valid_trips, with_failing_flag
 from tidewater.sinks.tables import ensure_namespace, namespace_of, replace_table
-from tidewater.sources.files import dataset, read_parquet
+from tidewater.sources.files import dataset, read_parquet, read_unified
 
 #: Gold catalog table of promoted trips.
 GOLD_TRIPS = "gold.yellowtrip"
@@ -65,6 +66,12 @@ def promote_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return promote(spark, trips_uri(data_dir), GOLD_TRIPS)
 
 
+def unify_trip_files(spark: SparkSession, uris: list[str], schema: StructType) -> DataFrame:
+    """Replace the gold trip table by all rows of monthly files whose columns changed over time."""
+    ensure_namespace(spark, namespace_of(GOLD_TRIPS))
+    return replace_table(read_unified(spark, uris, schema), GOLD_TRIPS)
+
+
 def invalid_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split trips by validity: failing rows (with their rule) to quarantine, the rest to clean.
 

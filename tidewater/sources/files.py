@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tidewater.functions.missing import MISSING_TOKENS, token_to_null
 from tidewater.functions.numbers import DECIMAL_TEXT, strip_spaces
@@ -122,3 +122,38 @@ def read_records(spark: SparkSession, uri: str, schema: StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(uri)
+
+
+def _exact(column: str, source: DataType, target: DataType) -> Column:
+    """The column in the target type; a value that it can't hold unchanged fails the job."""
+    value = F.col(f"`{column}`")
+    if source == target:
+        return value
+    found = value.try_cast(target)
+    same = value.isNull() | F.coalesce(found.try_cast(source) == value, F.lit(False))
+    message = F.concat(F.lit(f"{column} can't be stored as {target.simpleString()}: "), value.cast("string"))
+    return F.when(same, found).otherwise(F.raise_error(message).cast(target))
+
+
+def read_unified(spark: SparkSession, uris: list[str], schema: StructType) -> DataFrame:
+    """Parquet data sets whose columns changed over time, as one table with ``schema``.
+
+    Columns match by name, ignoring case. A column that a data set lacks is NULL, and one
+    that ``schema`` lacks is refused, so nothing is lost unseen. Files within one data set
+    share a schema; data sets with equal schemas are read in one scan.
+    """
+    alike: dict[str, tuple[StructType, list[str]]] = {}
+    for uri in uris:
+        found = spark.read.parquet(uri).schema
+        alike.setdefault(found.json(), (found, []))[1].append(uri)
+    result = spark.createDataFrame([], schema)
+    for found, places in alike.values():
+        fields = {f.name.lower(): f for f in found}
+        if unknown := fields.keys() - {f.name.lower() for f in schema}:
+            raise ValueError(f"{places[0]} has columns that the table lacks: {sorted(unknown)}")
+        columns = [
+            (_exact(f.name, f.dataType, want.dataType) if (f := fields.get(want.name.lower())) else F.lit(None).cast(want.dataType)).alias(want.name)
+            for want in schema
+        ]
+        result = result.union(spark.read.schema(found).parquet(*places).select(*columns))
+    return result

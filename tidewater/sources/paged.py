@@ -1,10 +1,10 @@
-"""Paged JSON record sources (open-data APIs), read one page per Spark task.
+"""Paged JSON record sources (open-data APIs), read by several Spark tasks at once.
 
 An API that returns a JSON array of records per page (``limit``/``offset``
-paging) is read with Spark's Python data source API: every page is one input
-partition, fetched by an executor, so the records never pass through the
-driver. A failed fetch raises and fails the task (Spark retries it); nothing
-stops silently at a fixed row count.
+paging) is read with Spark's Python data source API. Nobody needs to know how many
+records there are: of n tasks, each takes every n-th page until it meets an empty one,
+which is how such APIs answer past the end. Executors fetch the pages, so the records
+never pass through the driver. A failed fetch fails the task (Spark retries it).
 
 The URL template may use ``{page}``, ``{offset}`` and ``{limit}``; ``file://``
 URLs work as well as ``http(s)://``.
@@ -13,7 +13,6 @@ URLs work as well as ``http(s)://``.
 from __future__ import annotations
 
 import json
-import math
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,7 @@ def _convert(value, data_type: DataType):
     return value
 
 
-class _Page(InputPartition):
+class _FirstPage(InputPartition):
     def __init__(self, page: int):
         super().__init__(page)
         self.page = page
@@ -58,27 +57,30 @@ class _PagedReader(DataSourceReader):
         self.schema = schema
         self.template = options["url"]
         self.limit = int(options.get("page_size", "1000"))
-        if "pages" in options:
-            self.pages = int(options["pages"])
-        else:
-            self.pages = max(1, math.ceil(int(options["records"]) / self.limit))
+        self.tasks = int(options.get("tasks", "8"))
         self.timeout = float(options.get("timeout", "60"))
 
     def partitions(self):
-        return [_Page(i) for i in range(self.pages)]
+        return [_FirstPage(i) for i in range(self.tasks)]
 
-    def read(self, partition):
-        url = self.template.format(page=partition.page, offset=partition.page * self.limit, limit=self.limit)
+    def _page(self, page: int) -> list[dict]:
+        url = self.template.format(page=page, offset=page * self.limit, limit=self.limit)
         with urllib.request.urlopen(url, timeout=self.timeout) as response:
             records = json.loads(response.read().decode("utf-8"))
         if not isinstance(records, list):
-            raise ValueError(f"page {partition.page} at {url} is not a JSON array of records")
-        for record in records:
-            yield tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields)
+            raise ValueError(f"page {page} at {url} is not a JSON array of records")
+        return records
+
+    def read(self, partition):
+        page = partition.page
+        while records := self._page(page):
+            for record in records:
+                yield tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields)
+            page += self.tasks
 
 
 class PagedRecords(DataSource):
-    """Options: ``url`` (template), ``page_size``, and ``pages`` or ``records``.
+    """Options: ``url`` (template), ``page_size`` and ``tasks``.
 
     The record schema is given to the reader (``spark.read.schema(...)``) or as
     the ``schema`` option holding the schema's JSON form.
@@ -102,22 +104,19 @@ def read_paged_records(
     url_template: str,
     schema: StructType,
     page_size: int,
-    pages: int | None = None,
-    records: int | None = None,
+    tasks: int = 8,
 ) -> DataFrame:
-    """Records of every page of a paged JSON API, one Spark task per page.
+    """Every record of a paged JSON API, which must answer an empty array past its last page.
 
-    Give the number of ``pages``, or the number of ``records`` the API reports
-    (its count endpoint), from which the page count follows.
+    ``tasks`` is how many pages are fetched at once, and so how hard the API is hit.
     """
-    if pages is None and records is None:
-        raise ValueError("give pages or records")
     spark.dataSource.register(PagedRecords)
-    reader = (
+    return (
         spark.read.format(FORMAT)
         .option("url", url_template)
         .option("schema", schema.json())
         .option("page_size", str(page_size))
+        .option("tasks", str(tasks))
+        .schema(schema)
+        .load()
     )
-    reader = reader.option("pages", str(pages)) if pages is not None else reader.option("records", str(records))
-    return reader.schema(schema).load()

@@ -31,8 +31,9 @@ from tidewater.plans.installations import (
     clean_municipalities,
 )
 from tidewater.functions.missing import stamp_load_date
-from tidewater.session import resolve_as_of
+from tidewater.session import resolve_as_of, run_scratch
 from tidewater.sinks import storage
+from tidewater.sinks.files import write_parquet
 from tidewater.sinks.tables import (
     create_empty_table,
     ensure_namespace,
@@ -145,11 +146,14 @@ def enrich_installations_stream(
 ) -> StreamingQuery:
     """Enrich landing installation rows against a static lookup and append them to ``table``.
 
-    The lookup is read and cleaned once, checked for size and broadcast; the
-    load date is fixed for the stream's life.
+    The lookup is read and cleaned once, when the stream starts, and kept beside the
+    checkpoints, so a later change of it doesn't reach the running stream. The load
+    date is fixed for the stream's life.
     """
     day = resolve_as_of(spark, as_of)
-    clean_lookup = broadcast_if_small(clean_municipalities(lookup, department))
+    cleaned = clean_municipalities(lookup, department)
+    kept = write_parquet(cleaned, run_scratch(spark, "stream-lookup"))
+    clean_lookup = broadcast_if_small(spark.read.schema(cleaned.schema).parquet(kept))
     rows = clean_installations(landed(spark, landing_uri, schema, max_files), department)
     enriched = stamp_load_date(attach_coordinates(rows, clean_lookup), day, LOAD_DATE_COLUMN)
     return append_stream(enriched, table, checkpoint_uri)
