@@ -43,8 +43,8 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file(), keep_ids=False)
+    """Tokenize the documents and put them together in sequences of 2048 tokens."""
+    return packing.sequences(packing.pack_documents(docs, queries.tokenizer_file()))
 
 
 STAGES = [
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents`` and return where each piece of text is packed."""
+    """Apply the stages to ``documents`` and return the packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from tidewater.llm import decontaminate, packing, passages, personal, quality, secrets, shards, simhash
 from tidewater.llm.automaton import SuffixAutomaton
 
@@ -196,6 +197,19 @@ def test_packed_sequences_give_the_documents_back(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, TOKENIZER).count() == 0
 
 
+def test_the_corpus_comes_out_as_sequences_of_tokens(spark, small_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(50).cache()
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = packing.TextEncoder(file.read())
+    read: dict[int, dict[int, bytes]] = {r.doc_id: {} for r in docs.collect()}
+    for r in corpus_pipeline.pack(spark, docs, small_dir).collect():
+        assert len(r.ids) == 4 * sum(p.length for p in r.pieces) <= 4 * 2048
+        for p in r.pieces:
+            read[p.doc_id][p.start] = bytes(r.ids[4 * p.offset : 4 * (p.offset + p.length)])
+    assert {i: b"".join(parts[k] for k in sorted(parts)) for i, parts in read.items()} == {r.doc_id: encoder.encode(r.text) + bytes(4) for r in docs.collect()}
+
+
 def test_best_fit_equals_one_document_at_a_time():
     draw = random.Random(8)
     for _ in range(50):

@@ -18,7 +18,6 @@ import re
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -75,19 +74,17 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and, with
-    ``keep_ids``, ``ids`` (little-endian unsigned 32-bit). Only documents over the
-    capacity are cut; their first piece takes what doesn't fill a sequence. A null text
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``
+    (little-endian unsigned 32-bit). Only documents over the capacity are cut; their first piece takes what doesn't fill a sequence. A null text
     is empty and gives one piece, the end id. Needs a byte-level BPE tokenizer file.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def pieces(batches):
         encoder = _encoder(tokenizer.value)
@@ -98,12 +95,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 n = len(found) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])) if n > capacity else [(0, (0, n))]:
-                    part = found[4 * a : 4 * b]
-                    rows.append((doc_id, piece, a, b - a, crc32(part), part)[: 5 + keep_ids])
+                    rows.append((doc_id, piece, a, b - a, found[4 * a : 4 * b]))
             if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], schema.replace(" long", "").replace(" int", "").replace(" binary", "").split(", "))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], [*kinds])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pieces, schema)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -182,6 +178,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, *
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id`` and ``ids``: the packed pieces put together, ready for training."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", F.concat_ws("", F.transform("parts", lambda p: F.hex(p["ids"]))).alias("ids")).withColumn("ids", F.unhex("ids"))
+    """The packed pieces put together, ready for training: ``sequence_id``, ``ids`` and ``pieces``.
+
+    ``pieces`` tells where the tokens are from, in their order: ``offset`` and ``length``
+    in the sequence, ``doc_id``, ``piece`` and ``start`` in the document.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
+    ids = F.unhex(F.concat_ws("", F.transform("parts", lambda p: F.hex(p["ids"]))))
+    pieces = F.transform("parts", lambda p: p.dropFields("ids"))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", ids.alias("ids"), pieces.alias("pieces"))

@@ -67,8 +67,10 @@ def tokenizer_file() -> str:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents, tokenized and packed into sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file(), keep_ids=False)
+    """Where each piece of a document lies in the packed sequences of 2048 tokens, and the checksum of its tokens there."""
+    made = packing.sequences(packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file()))
+    tokens = F.expr("substring(ids, cast(4 * offset + 1 as int), cast(4 * length as int))")
+    return made.select("sequence_id", "ids", F.inline("pieces")).select("doc_id", "piece", "start", "length", F.crc32(tokens).alias("ids_crc32"), "sequence_id", "offset")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
