@@ -250,6 +250,15 @@ def test_labeller_on_lines_it_has_not_seen():
     assert right >= 0.95 * total and false <= 4
 
 
+def test_numbers_anywhere_in_a_long_line_are_found():
+    """The names and phone numbers are made up for this test."""
+    labeller = personal.WordLabeller().train(personal.labelled_lines())
+    numbers = [f"(714) 555-{i}" for i in range(9000, 9060)]
+    text = " ".join(f"ta molies reon {n}" for n in numbers)
+    base, more = personal.find_all([text, "", numbers[0]], labeller)[0]
+    assert not base and [text[a:b] for _, a, b in more] == numbers
+
+
 def test_personal_data_is_masked(spark, docs, no_docs):
     given = spark.createDataFrame([(1, "ñ x.y@mail.example.com, or 555-123-4567."), (2, None), (3, "Version 2.0 of 2024")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in personal.mask_personal_data(given).collect()} == {1: "ñ <EMAIL>, or <PHONE>.", 2: None, 3: "Version 2.0 of 2024"}

@@ -112,6 +112,8 @@ def labelled_lines(n: int = 600, seed: int = 11) -> list[tuple[str, list[Span]]]
 
 
 _WEIGHTS = 1 << 13
+#: Words that are labelled side by side, which bounds memory; a longer run is labelled alone.
+_WORDS_AT_ONCE = 1 << 18
 _EDGE = ".,;:!?\"'()[]{}<>*#$%&|"
 
 
@@ -196,34 +198,41 @@ class WordLabeller:
                 np.add.at(steps[1], (states[:, t - 1], states[:, t]), 1)
 
     def label(self, runs: list[list[str]]) -> list[np.ndarray]:
-        """The likeliest states of each run of words (Viterbi), runs of one length together."""
-        by_length = defaultdict(list)
-        for i, words in enumerate(runs):
-            by_length[len(words)].append(i)
+        """The likeliest states of each run of words (Viterbi), many runs side by side.
+
+        The longest come first, so those that go on at any word are the first ones.
+        """
         found: list[np.ndarray] = [np.empty(0, int)] * len(runs)
-        for length, members in by_length.items():
-            for at in range(0, len(members), 4096):
-                some = members[at : at + 4096]
-                scores = self.weights[np.array([self._places(runs[i]) for i in some])].sum(axis=2)
-                best, came = self.starts + scores[:, 0], []
-                for t in range(1, length):
-                    paths = best[:, :, None] + self.moves
-                    came.append(paths.argmax(axis=1))
-                    best = paths.max(axis=1) + scores[:, t]
-                path = [best.argmax(axis=1)]
-                for step in reversed(came):
-                    path.append(step[np.arange(len(some)), path[-1]])
-                for i, states in zip(some, np.stack(path[::-1], axis=1)):
-                    found[i] = states
+        order = sorted((i for i, words in enumerate(runs) if words), key=lambda i: -len(runs[i]))
+        at = 0
+        while at < len(order):
+            some = order[at : at + max(1, _WORDS_AT_ONCE // len(runs[order[at]]))]
+            at += len(some)
+            lengths = np.array([len(runs[i]) for i in some])
+            first = np.cumsum(lengths) - lengths
+            going = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+            scores = sum(self.weights[p] for p in np.concatenate([self._places(runs[i]) for i in some]).T)
+            came = np.zeros(scores.shape, np.int8)
+            best = self.starts + scores[first]
+            for t, n in enumerate(going[1:], 1):
+                paths = best[:n, :, None] + self.moves
+                came[first[:n] + t] = paths.argmax(axis=1)
+                best[:n] = paths.max(axis=1) + scores[first[:n] + t]
+            states, last = np.empty(len(scores), int), best.argmax(axis=1)
+            for t, n in reversed([*enumerate(going)]):
+                states[first[:n] + t] = last[:n]
+                last[:n] = came[first[:n] + t, last[:n]]
+            for i, a, n in zip(some, first.tolist(), lengths.tolist()):
+                found[i] = states[a : a + n]
         return found
 
 
-#: Words around a digit or ``@`` that are labelled with it, and the most in one run.
-_AROUND, _RUN = 2, 64
+#: Words around a digit or ``@`` that are labelled with it.
+_AROUND = 2
 
 
 def _runs(text: str) -> list[list[re.Match]]:
-    """Runs of words near a digit or ``@``; longer runs are cut, so a run's cost is bounded."""
+    """Runs of words near a digit or ``@``, each within a line."""
     runs: list[list[re.Match]] = []
     start = 0
     while start < len(text):
@@ -236,7 +245,7 @@ def _runs(text: str) -> list[list[re.Match]]:
         words = [*_WORD.finditer(text, a, start)]
         near = np.convolve([bool(_MARKED.search(w[0])) for w in words], np.ones(2 * _AROUND + 1), "full")[_AROUND : _AROUND + len(words)] > 0
         edges = np.flatnonzero(np.diff(np.r_[False, near, False]))
-        runs += [words[i : min(i + _RUN, z)] for y, z in edges.reshape(-1, 2).tolist() for i in range(y, z, _RUN)]
+        runs += [words[y:z] for y, z in edges.reshape(-1, 2).tolist()]
     return runs
 
 
