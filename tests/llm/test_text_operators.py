@@ -170,6 +170,13 @@ def test_shards_hold_equal_bytes(spark, no_docs):
     assert shards.deal_into_shards(no_docs).count() == 0
 
 
+def test_shards_hold_whole_records(spark, docs):
+    given = docs.union(spark.createDataFrame([(7, "one", 70, "y"), (7, "other", 71, None)], SCHEMA))  # id 7 is there already
+    dealt = shards.deal_into_shards(given, shards=3).select("row.*", "shard", "slot").cache()
+    assert dealt.select(given.columns).exceptAll(given).count() == 0 and dealt.count() == given.count()
+    assert dealt.select("shard", "slot").distinct().count() == given.count()
+
+
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 

@@ -58,7 +58,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents dealt into 16 shards of nearly equal bytes."""
     dealt = shards.deal_into_shards(_table(spark, sf_dir, "documents"), shards=16)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    checksum = F.crc32(F.coalesce("row.text", F.lit("")).cast("binary"))
+    return dealt.select("row.doc_id", "size", checksum.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def tokenizer_file() -> str:

@@ -43,9 +43,9 @@ def _sample(df: DataFrame, every: float, seed: int) -> np.ndarray:
 
 
 def deal_into_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 16, range_bytes: int = 64 << 20, samples: int = 50) -> DataFrame:
-    """Each record's size, shard, and place in the shard.
+    """The records with their shard, and their place in it.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus one), ``text_crc32``,
+    Returns ``row`` (all columns of the record), ``size`` (UTF-8 bytes of the text plus one),
     ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) for every input row.
     A shard's bytes differ from an equal part by at most the largest record's. A null text counts
     as empty. A null id sorts first among equal texts. Repeated rows get slots of their
@@ -54,7 +54,7 @@ def deal_into_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = F.xxhash64(text).bitwiseAND(~((1 << _ID_BITS) - 1)).bitwiseOR(F.xxhash64(F.lit(1), id_col).bitwiseAND((1 << _ID_BITS) - 1))
-    sized = saved(docs.select(F.col(id_col).cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), key.alias("key")), "sized")
+    sized = saved(docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("crc32"), key.alias("key")), "sized")
     total = sized.agg(F.sum("size")).first()[0] or 0
     target = max(1.0, min(range_bytes, total / (4 * shards)))
     drawn = np.sort(_sample(sized, target / samples, seed=1))
@@ -73,13 +73,12 @@ def deal_into_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         table.append((r["range"], before, rows))
         before, rows = before + r["bytes"], rows + r["rows"]
     starts = sized.sparkSession.createDataFrame(table, "range int, bytes_before long, rows_before long")
-    order = Window.partitionBy("range").orderBy("key", "doc_id", "size", "text_crc32")
+    order = Window.partitionBy("range").orderBy("key", "id", "size", "crc32")
     placed = (
         _ranges(sized, splitters).join(F.broadcast(starts), "range")
         .withColumn("at", F.col("bytes_before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
-        .withColumn("row", F.col("rows_before") + F.row_number().over(order) - 1)
+        .withColumn("nth", F.col("rows_before") + F.row_number().over(order) - 1)
         .withColumn("shard", F.expr(f"cast(at * {shards}D / {max(total, 1)}D as int)"))
     )
-    placed = saved(placed.select("doc_id", "size", "text_crc32", "shard", "row"), "placed")
-    first = placed.groupBy("shard").agg(F.min("row").alias("first"))
-    return placed.join(F.broadcast(first), "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("row") - F.col("first")).alias("slot"))
+    first = placed.groupBy("shard").agg(F.min("nth").alias("first"))  # reads no texts
+    return placed.join(F.broadcast(first), "shard").select("row", "size", "shard", (F.col("nth") - F.col("first")).alias("slot"))
