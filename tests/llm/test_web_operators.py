@@ -19,6 +19,9 @@ def page(body: str) -> str:
     (f'<div id="menu"><ul><li><a>One</a><li><a>Two</a></ul></div><div class="content"><h2>Head</h2><p>{PROSE}</p><p>{PROSE}</p></div><div class="sidebar"><p>{PROSE}</p></div>', f"Head\n{PROSE}\n{PROSE}"),
     (f'<header><p>Site</p></header><main><section><p>{PROSE}</p></section><section><p>{PROSE}</p><form><p>Your name</p></form></section></main><section id="comments"><p>{PROSE} {PROSE}</p></section>', f"{PROSE}\n{PROSE}"),
     (f'<article><p>{PROSE}</p><div class="ad-box">Buy, now, or never, this is a long advert.</div><aside>Note</aside><ul><li>First<li>Second</ul></article>', f"{PROSE}\nFirst\nSecond"),
+    (f'<div class="content has-sidebar"><p>{PROSE}</p><p>{PROSE}</p></div><div class="sidebar-left"><p>{PROSE}</p></div>', f"{PROSE}\n{PROSE}"),
+    (f'<div class="page sidebar-right"><p>{PROSE}</p><div class="ad-box">Buy now.</div><p>{PROSE}</p></div>', f"{PROSE}\n{PROSE}"),
+    (f'<div class="share-free"><div class="elementor-widget-container"><p>{PROSE}</p><p>{PROSE}</p></div></div>', f"{PROSE}\n{PROSE}"),
     ("", ""),
     ("<p>Tiny.</p>", "Tiny."),
 ])

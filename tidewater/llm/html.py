@@ -3,12 +3,14 @@
 Every paragraph gives points for its length and commas to the elements around it, fewer
 the further out they are. An element's points are discounted by the share of its text
 that is links. The best element is the article's container; neighbours that read
-like text are kept with it.
+like text are kept with it. A name that only hints at page furniture lowers an element's
+points, and its text is left out unless elements with that name hold most of the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,12 +22,16 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold article text.
 _DROPPED = frozenset("script style noscript template head nav footer aside form button select option textarea iframe object svg canvas audio video dialog menu".split())
-#: Words in an element's class, id or role that mark page furniture or reader comments.
+#: Classes, ids and roles of page furniture and reader comments; as a part of a longer name they are a hint.
 _FURNITURE = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice notification pagination pager popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget complementary contentinfo".split()
+    "newsletter notice notification pagination pager popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar complementary contentinfo".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Starts of names that tell what is beside an element or missing, not what it is.
+_ABOUT_OTHERS = ("has-", "no-", "with-", "without-")
+#: What is left of an element's points where its name is a hint.
+_HINTED = 0.25
 #: An open element that the next one of these ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _SCOPES = frozenset("table ul ol dl article section div body html blockquote main".split())
@@ -34,10 +40,10 @@ _SCOPES = frozenset("table ul ol dl article section div body html blockquote mai
 class Element:
     """An element with its parts (texts and elements) in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "n_text", "n_link")
+    __slots__ = ("tag", "parent", "parts", "dropped", "points", "n_text", "n_link", "hint")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, hint: str = ""):
+        self.tag, self.parent, self.dropped, self.hint = tag, parent, dropped, hint
         self.parts: list[Element | str] = []
         self.points, self.n_text, self.n_link = 0.0, 0, 0
 
@@ -62,10 +68,11 @@ class _Tree(HTMLParser):
                 above = above.parent
         if tag in ("html", "body") and not self.at.parent:
             return
-        names = {n.lower() for k, v in attrs if v and k in ("class", "id", "role") for n in _NAME_PARTS.findall(v)}
-        furniture = tag in _DROPPED or tag not in ("article", "main") and not names.isdisjoint(_FURNITURE)
+        names = [n for k, v in attrs if v and k in ("class", "id", "role") and tag not in ("article", "main") for n in v.split()]
+        furniture = tag in _DROPPED or any(n.lower() in _FURNITURE for n in names)
+        hints = [n for n in names if not n.lower().startswith(_ABOUT_OTHERS) and any(p.lower() in _FURNITURE for p in _NAME_PARTS.findall(n))]
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and v and "display:none" in v.replace(" ", "").lower() for k, v in attrs)
-        new = Element(tag, self.at, self.at.dropped or furniture or hidden or tag == "header" and not self._within("article", "main"))
+        new = Element(tag, self.at, self.at.dropped or furniture or hidden or tag == "header" and not self._within("article", "main"), " ".join(hints))
         self.at.parts.append(new)
         if tag not in _VOID:
             self.at = new
@@ -141,6 +148,7 @@ def main_text(html: str | None) -> str:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (len(text) >= 25)
         share, at = 1.0, owner if owner.tag in ("div", "section", "article", "main", "html", "body", "td") else owner.parent or owner
         while at:
+            share *= _HINTED if at.hint else 1
             at.n_text += len(text)
             at.n_link += links
             if owner.tag not in _HEADINGS:
@@ -174,7 +182,19 @@ def main_text(html: str | None) -> str:
             owner = owner.parent
         return owner is not None
 
-    return "\n".join(text for owner, text, _ in blocks if within(owner))
+    def hints(owner: Element | None) -> set[str]:
+        found = set()
+        while owner:
+            found.add(owner.hint)
+            owner = owner.parent
+        return found - {""}
+
+    article = [(text, hints(owner)) for owner, text, _ in blocks if within(owner)]
+    held = Counter()
+    for text, named in article:
+        held.update(dict.fromkeys(named, len(text)))
+    most = sum(len(text) for text, _ in article) / 2
+    return "\n".join(text for text, named in article if all(held[n] >= most for n in named))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
