@@ -274,6 +274,14 @@ def test_personal_data_is_masked(spark, docs, no_docs):
     assert personal.mask_personal_data(no_docs).count() == 0
 
 
+def test_short_passwords_are_found_by_their_name(spark):
+    """The passwords are made up for this test."""
+    texts = ['password = "Tr0ub4dor&3"', "config: dbPassword=k7#Qz!m2Xw; next", "pwd: 'aB3$ x9!Lq7'", "the key: always lock the door", "password: required", "version = 2.0&3"]
+    given = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.secret) for r in secrets.find_secrets(given, secrets.train(spark)).collect()}
+    assert found == {(0, "Tr0ub4dor&3"), (1, "k7#Qz!m2Xw"), (2, "aB3$ x9!Lq7")}
+
+
 def test_secrets_on_findings_held_out(spark, no_docs):
     """Trained on one set of made-up findings, measured on another."""
     model = secrets.train(spark)

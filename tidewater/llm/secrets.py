@@ -1,7 +1,7 @@
 """Find credentials in texts, without the look-alikes.
 
 Long unbroken strings are candidates: keys and tokens, but also paths, checksums,
-identifiers and long words. A random forest tells them apart by length, by how characters
+identifiers and long words. So is any value given to a name such as ``password``, however short. A random forest tells them apart by length, by how characters
 follow each other, by how much of the string is ordinary words, by where the text is from
 and by the words before it. It is trained here from a table of labelled findings.
 """
@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}")
-_BEFORE = re.compile("[A-Za-z]+")
+#: A name with ``=`` or ``:`` after it, and the value that follows.
+_NAMED = re.compile(r"""(?<![\w.\-])([\w.\-]++)["'\]]*+[\x20\t]*+(?:=>|:=|[=:])[\x20\t]*+(?:(?:Bearer|Basic)[\x20\t]++)?""")
+_VALUE = re.compile(r"""(?:"(?=[^"\n]+")([^"\n]+)|'(?=[^'\n]+')([^'\n]+)|["']?([^\s"']*[^\s"',;.)]))""")
+_BEFORE = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 #: Words that often stand before a credential, and before a harmless string.
 _TELLING = frozenset("api apikey auth authorization bearer credential key pass passwd password private pwd secret token".split())
 _HARMLESS = frozenset("build checksum commit digest etag example guid hash id md5 order page path placeholder revision sample sha test uuid version".split())
@@ -32,6 +35,15 @@ _WORDS = re.compile(
 )
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each string that may be a credential; a named value may hold a long string that counts too."""
+    found = {m.span() for m in _CANDIDATE.finditer(text)}
+    for name in _NAMED.finditer(text):
+        if not _TELLING.isdisjoint(w.lower() for w in _BEFORE.findall(name[1])) and (value := _VALUE.match(text, name.end())):
+            found.add(value.span(value.lastindex))
+    return sorted(found)
+
+
 def describe(value: str, before: str, path: str) -> list[float]:
     """The candidate in numbers; ``before`` is the text in front of it."""
     n = len(value)
@@ -63,6 +75,12 @@ def labelled_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
         lambda: raw(draw.choice((16, 20, 24, 32))).hex(), lambda: base64.b64encode(raw(draw.randint(15, 48))).decode(), lambda: base64.urlsafe_b64encode(raw(draw.randint(15, 48))).decode().rstrip("="),
         lambda: draw.choice(("sk_live_", "ghp_", "xoxb-", "key-")) + "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=draw.randint(16, 40))),
     ]
+    signs = "!#$%&*+-.?@^_~"
+    password = [
+        lambda: "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789" + signs, k=draw.randint(8, 15))),
+        lambda: word(draw.randint(2, 4)).capitalize().translate(str.maketrans(dict(zip("oeai", draw.choice(("03ai", "0e4i", "034i", "oea1")))))) + draw.choice(signs) + str(draw.randint(1, 999)),
+    ]
+    plain = [lambda: word(draw.randint(1, 4)), lambda: word(2).capitalize(), lambda: str(draw.randint(0, 9999)), lambda: "${" + word(2).upper() + "}", lambda: f"<{word(3)}>", lambda: f"{word(2)}.{word(2)}", lambda: "*" * draw.randint(3, 12), lambda: " ".join(word(2) for _ in range(draw.randint(2, 6)))]
     checksum = lambda: raw(draw.choice((16, 20, 32))).hex()
     harmless = [
         lambda: (word(2), word(draw.randint(5, 12))), lambda: (word(2), word(draw.randint(5, 9)).upper()), lambda: (word(2), "/".join(word(2) for _ in range(draw.randint(4, 8)))), lambda: (word(2), "_".join(word(2) for _ in range(draw.randint(4, 6)))),
@@ -73,7 +91,10 @@ def labelled_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
     found = []
     for i in range(n):
         path = draw.choice(("", "src/main", "web/page", "config/app", "tests/data"))
-        if i % 2:
+        if i % 8 > 5:  # values that only their name makes candidates
+            before = draw.choice(("token = ", "api_key: ", "secret=", "password = ", "passwd: ", "pwd=", "DB_PASSWORD="))
+            found.append((f'{word(2)} {before}"', draw.choice(password if i % 2 else plain)() + '"', path, i % 2))
+        elif i % 2:
             before = draw.choice(("token = ", "api_key: ", "secret=", "password = ", "Authorization: Bearer ", "key ", f"{word(2)} = ", f"{word(2)} "))
             found.append((f"{word(2)} {before}" + draw.choice(('"', "")), draw.choice(credential)(), path, 1))
         else:
@@ -84,7 +105,7 @@ def labelled_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str,
 
 def train(spark: SparkSession, findings: list[tuple[str, str, str, int]] | None = None) -> RandomForestClassificationModel:
     """Fit the forest to labelled findings (text before, candidate, path, label)."""
-    rows = [(float(label), describe(value, before, path)) for before, value, path, label in findings or labelled_findings()]
+    rows = [(float(label), describe(value.rstrip('"'), before, path)) for before, value, path, label in findings or labelled_findings()]
     table = spark.createDataFrame(rows, "label double, found array<double>").select("label", array_to_vector("found").alias("features"))
     return RandomForestClassifier(numTrees=40, maxDepth=8, seed=3).fit(table)
 
@@ -98,17 +119,17 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, id_col
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     fields = [("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("secret", pa.string()), ("found", pa.list_(pa.float64()))]
 
-    def candidates(batches):
+    def described(batches):
         for batch in batches:
             rows = [
-                (doc_id, m.start(), m.end(), m[0], describe(m[0], text[max(0, m.start() - 48) : m.start()], place))
+                (doc_id, a, b, text[a:b], describe(text[a:b], text[max(0, a - 48) : a], place))
                 for doc_id, text, place in zip(*(c.to_pylist() for c in batch.columns)) if text
-                for m in _CANDIDATE.finditer(text)
+                for a, b in candidates(text)
             ]
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], [n for n, _ in fields])
 
     found = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), path.alias("path"))
-    found = found.mapInArrow(candidates, "doc_id long, start long, end long, secret string, found array<double>")
+    found = found.mapInArrow(described, "doc_id long, start long, end long, secret string, found array<double>")
     scored = model.transform(found.withColumn("features", array_to_vector("found")))
     return scored.filter("prediction = 1").select("doc_id", "start", "end", "secret", vector_to_array("probability")[1].alias("p_secret"))
