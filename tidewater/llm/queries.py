@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, html, packing, passages, personal, quality, secrets, shards, simhash, urls
+from tidewater.llm import codes, decontaminate, html, packing, passages, personal, quality, secrets, shards, simhash, toxicity, urls
 from tidewater.llm.store import saved
 
 
@@ -101,3 +101,17 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = (F.expr(f"cast(size(filter(spans, s -> s.fixed and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in personal.KINDS)
     return found.select("row.doc_id", *counts, _sha256(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector in 16 bytes, with what that loses for it and for all vectors of its label."""
+    coded, books = codes.compress_vectors(_table(spark, sf_dir, "embeddings"))
+    checksum = F.lit(codes.books_checksum(books)).alias("codebooks_sha256")
+    return coded.select("row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", checksum)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels; the others are held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.score_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "labels").filter(~held_out))
+    return scored.select("row.doc_id", "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
