@@ -2,7 +2,8 @@
 
 Texts are compared by the cosine of their TF-IDF vectors. Most words say nothing about
 toxicity, and the names and rare words of a long text would decide what is near. So the
-vectors are made of the words whose presence goes with the label among the examples.
+vectors are made of the words that toxic examples have more often than others. Most documents
+have none and need no search.
 
 The examples lie in an inverted index whose lists are cut into blocks. A block knows the
 greatest weight of each word in it, which bounds how near any of its examples can be. A
@@ -26,8 +27,11 @@ from pyspark.sql.types import StructType
 
 from tidewater.llm.store import in_parts, saved
 
-#: A word is telling from this chi-squared with the label on, which chance gives to one in ten thousand, and in so many examples.
-_CHI_SQUARED, _EXAMPLES = 15.1, 4
+#: A word is telling if the label's chi-squared says so, which chance gives to one word in ten thousand, and if it
+#: explains this share of the label; many copies of a text make chance look smaller than it is.
+_CHI_SQUARED, _EXPLAINS = 15.1, 0.01
+#: Fewest examples with a telling word.
+_EXAMPLES = 4
 _WORD = re.compile(r"\w+")
 #: Weight of the overall share of toxic examples in each vote.
 _DOUBT = 0.5
@@ -108,7 +112,7 @@ def _counted(texts: DataFrame, words: dict[str, int]) -> DataFrame:
 
 
 def telling_words(examples: DataFrame) -> dict[str, int]:
-    """Numbers for the words of ``text`` whose presence goes with the label in ``row.toxic``."""
+    """Numbers for the words of ``text`` that are more common where ``row.toxic`` is 1, beyond chance and by much."""
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("row.toxic"), F.lit(0))).first()
 
     def words(batches):
@@ -118,8 +122,8 @@ def telling_words(examples: DataFrame) -> dict[str, int]:
                 yield pa.record_batch([*map(pa.array, zip(*found))], ["word", "toxic"])
 
     having = examples.mapInArrow(words, "word string, toxic long").groupBy("word").agg(F.count("*").cast("double").alias("n"), F.sum("toxic").alias("toxic"))
-    chance = F.col("n") * (n - F.col("n")) * float(toxic * (n - toxic))
-    telling = having.filter((F.col("n") >= _EXAMPLES) & (chance > 0) & (n * (n * F.col("toxic") - toxic * F.col("n")) ** 2 >= _CHI_SQUARED * chance))
+    more = n * F.col("toxic") - toxic * F.col("n")
+    telling = having.filter((F.col("n") >= _EXAMPLES) & (more > 0) & (n * more**2 >= max(_CHI_SQUARED, _EXPLAINS * n) * F.col("n") * (n - F.col("n")) * float(toxic * (n - toxic))))
     return {r["word"]: i for i, r in enumerate(telling.orderBy("word").collect())}  # the examples bound their number
 
 
