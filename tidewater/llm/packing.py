@@ -6,8 +6,10 @@ with one gap, so matching works on sorted classes of both. A sweep takes the len
 falling order and gives each class the smallest gaps that hold it; when several documents
 want one gap, their rank within the class decides, and gaps are updated before the
 next class. There are at most as many classes as tokens in a sequence, for any corpus.
-Ranks are counted on the executors, long classes in parts, and every document then finds
-its own place.
+
+Each task numbers the documents of one length while it tokenizes them. With the tasks'
+totals, that number is a rank, and every document finds its own place. So tokens move once:
+to the sequence they end up in.
 """
 
 from __future__ import annotations
@@ -16,21 +18,20 @@ import json
 import os
 import re
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewater.llm.store import in_parts, saved
-
-#: Pieces of one length that one task ranks.
-_PART_ROWS = 10_000
+from tidewater.operators.joins import broadcast_if_small
 
 #: How byte-level BPE splits a text into units before it merges bytes.
 _UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,29 +78,34 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``
-    (little-endian unsigned 32-bit). Only documents over the capacity are cut; their first piece takes what doesn't fill a sequence. A null text
-    is empty and gives one piece, the end id. Needs a byte-level BPE tokenizer file.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``task`` and ``nth`` (which of the
+    task's pieces of this length it is, from 0) and ``ids``: little-endian and unsigned, of 16 bits where
+    all ids of the tokenizer fit, else of 32. Only documents over the capacity are cut; their first piece
+    takes what doesn't fill a sequence. A null text is empty and gives one piece, the end id. Needs a
+    byte-level BPE tokenizer file.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
-    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def pieces(batches):
         encoder = _encoder(tokenizer.value)
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = encoder.encode(text) + end
-                n = len(found) // 4
-                cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])) if n > capacity else [(0, (0, n))]:
-                    rows.append((doc_id, piece, a, b - a, found[4 * a : 4 * b]))
+                found = np.append(np.frombuffer(encoder.encode(text), "<u4"), end_id).astype(f"<u{width}")
+                n = len(found)
+                cuts = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc_id, piece, a, b - a, task, seen[b - a], found[a:b].tobytes()))
+                    seen[b - a] += 1
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], [*kinds])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "task": pa.int32(), "nth": pa.int64(), "ids": pa.binary()}
+    given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return given.mapInArrow(pieces, "doc_id long, piece int, start long, length long, task int, nth long, ids binary")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -143,24 +149,19 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to stored pieces with ``length``, ``task`` and ``nth``.
 
     Sequences are gapless from their start and hold at most ``capacity`` tokens. Lengths
-    lie between 1 and the capacity. Repeated rows are packed one by one; other columns
-    are carried along.
+    lie between 1 and the capacity. Other columns are carried along, except ``task`` and ``nth``.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
+    sizes = pieces.groupBy("length", "task").count()
+    counts = {r["length"]: r["count"] for r in sizes.groupBy("length").agg(F.sum("count").alias("count")).collect()}  # at most `capacity` rows
     if any(not 0 < n <= capacity for n in counts):
         raise ValueError(f"a piece has no tokens or more than {capacity}")
-    spark = pieces.sparkSession
-    runs = spark.sparkContext.broadcast(best_fit(counts, capacity))
-    parts = spark.createDataFrame([(n, -(-k // _PART_ROWS)) for n, k in counts.items()], "length long, _parts long")
-    dealt = pieces.join(F.broadcast(parts), "length").withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), "_parts"))
-    sizes = dealt.groupBy("length", "_part").count()
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
-    ranked = dealt.withColumn("_rank", F.row_number().over(order)).join(sizes, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_rank") - 1)
+    runs = pieces.sparkSession.sparkContext.broadcast(best_fit(counts, capacity))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    ranked = pieces.join(broadcast_if_small(first), ["length", "task"]).withColumn("_rank", F.col("_first") + F.col("nth"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -169,7 +170,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         sequence, nth = np.divmod(rank - run[:, 1], run[:, 3])
         return pd.DataFrame({"sequence_id": run[:, 2] + sequence, "offset": run[:, 4] + nth * length})
 
-    return ranked.withColumn("_at", place("length", "_rank")).select(*pieces.columns, "_at.sequence_id", "_at.offset")
+    return ranked.withColumn("_at", place("length", "_rank")).select(*(c for c in pieces.columns if c not in ("task", "nth")), "_at.sequence_id", "_at.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, **options) -> DataFrame:
@@ -180,10 +181,33 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, *
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed pieces put together, ready for training: ``sequence_id``, ``ids`` and ``pieces``.
 
-    ``pieces`` tells where the tokens are from, in their order: ``offset`` and ``length``
-    in the sequence, ``doc_id``, ``piece`` and ``start`` in the document.
+    ``ids`` are little-endian unsigned 32-bit. ``pieces`` tells where the tokens are from, in
+    their order: ``offset`` and ``length`` in the sequence, ``doc_id``, ``piece`` and ``start`` in the document.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
-    ids = F.unhex(F.concat_ws("", F.transform("parts", lambda p: F.hex(p["ids"]))))
-    pieces = F.transform("parts", lambda p: p.dropFields("ids"))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", ids.alias("ids"), pieces.alias("pieces"))
+    places = ["offset", "length", "doc_id", "piece", "start"]
+
+    def joined(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        sequence, ends = rows["sequence_id"].to_numpy(), np.cumsum(rows["length"].to_numpy())
+        stored = b"".join(rows["ids"].to_pylist())
+        ids = np.frombuffer(stored, f"<u{len(stored) // ends[-1]}").astype("<u4")
+        first = np.flatnonzero(np.r_[True, sequence[1:] != sequence[:-1]])
+        cuts = np.r_[0, ends[first[1:] - 1], ends[-1]].tolist()
+        pieces = pa.StructArray.from_arrays([rows[c].combine_chunks() for c in places], places)
+        listed = pa.ListArray.from_arrays(pa.array(np.r_[first, len(sequence)], pa.int32()), pieces)
+        return pa.record_batch([pa.array(sequence[first]), pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()), listed], ["sequence_id", "ids", "pieces"])
+
+    def assembled(batches):
+        held = None  # the last sequence so far: it may go on in the next batch
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            if rows.num_rows:
+                last = int(np.searchsorted(rows["sequence_id"].to_numpy(), rows["sequence_id"][-1].as_py()))
+                held = rows.slice(last)
+                if last:
+                    yield joined(rows.slice(0, last))
+        if held is not None:
+            yield joined(held)
+
+    ordered = packed.select("sequence_id", *places, "ids").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return ordered.mapInArrow(assembled, "sequence_id long, ids binary, pieces array<struct<offset: long, length: long, doc_id: long, piece: int, start: long>>")
