@@ -2,9 +2,11 @@
 
 Every paragraph gives points for its length and commas to the elements around it, fewer
 the further out they are. An element's points are discounted by the share of its text
-that is links. The best element is the article's container; neighbours that read
-like text are kept with it. A name that only hints at page furniture lowers an element's
+that is links. The best element is the article's container; what reads like text beside it, or beside the elements around it, is
+kept with it. A name that only hints at page furniture lowers an element's
 points, and its text is left out unless elements with that name hold most of the article.
+Where such a name also has a word of its own, as in ``related-work``, only short texts and
+links are left out.
 """
 
 from __future__ import annotations
@@ -25,7 +27,12 @@ _DROPPED = frozenset("script style noscript template head nav footer aside form
 #: Classes, ids and roles of page furniture and reader comments; as a part of a longer name they are a hint.
 _FURNITURE = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice notification pagination pager popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar complementary contentinfo".split()
+    "logo newsletter notice notification pagination pager popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar complementary contentinfo".split()
+)
+#: Words in names that tell where something is or how it is laid out, not what it is about.
+_LAYOUT = frozenset(
+    "area article articles bar block body bottom box button buttons center column container content form group header inner item items left link links list outer page panel post posts "
+    "right row section slot text thread title top unit widget wrap wrapper zone".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Starts of names that tell what is beside an element or missing, not what it is.
@@ -40,15 +47,23 @@ _SCOPES = frozenset("table ul ol dl article section div body html blockquote mai
 class Element:
     """An element with its parts (texts and elements) in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "n_text", "n_link", "hint")
+    __slots__ = ("tag", "parent", "parts", "dropped", "points", "prose", "n_text", "n_link", "n_heading", "hint", "doubtful")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, hint: str = ""):
-        self.tag, self.parent, self.dropped, self.hint = tag, parent, dropped, hint
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, hint: str = "", doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.hint, self.doubtful = tag, parent, dropped, hint, doubtful
         self.parts: list[Element | str] = []
-        self.points, self.n_text, self.n_link = 0.0, 0, 0
+        self.points, self.prose, self.n_text, self.n_link, self.n_heading = 0.0, 0.0, 0, 0, 0
+
+    def unlinked(self) -> float:
+        """The share of the text that isn't links."""
+        return 1 - self.n_link / max(self.n_text, 1)
 
     def score(self) -> float:
-        return self.points * (1 - self.n_link / max(self.n_text, 1))
+        return self.points * self.unlinked()
+
+    def reads(self) -> bool:
+        """Long enough for a sentence or two, and mostly not links."""
+        return self.n_text >= 80 and self.unlinked() > 0.75
 
 
 class _Tree(HTMLParser):
@@ -70,9 +85,11 @@ class _Tree(HTMLParser):
             return
         names = [n for k, v in attrs if v and k in ("class", "id", "role") and tag not in ("article", "main") for n in v.split()]
         furniture = tag in _DROPPED or any(n.lower() in _FURNITURE for n in names)
-        hints = [n for n in names if not n.lower().startswith(_ABOUT_OTHERS) and any(p.lower() in _FURNITURE for p in _NAME_PARTS.findall(n))]
+        parts = {n: {p.lower() for p in _NAME_PARTS.findall(n) if len(p) > 2 or p.lower() == "ad"} for n in names if not n.lower().startswith(_ABOUT_OTHERS)}
+        telling = [n for n, p in parts.items() if p & _FURNITURE]
+        hints = [n for n in telling if parts[n] <= _FURNITURE | _LAYOUT]
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and v and "display:none" in v.replace(" ", "").lower() for k, v in attrs)
-        new = Element(tag, self.at, self.at.dropped or furniture or hidden or tag == "header" and not self._within("article", "main"), " ".join(hints))
+        new = Element(tag, self.at, self.at.dropped or furniture or hidden or tag == "header" and not self._within("article", "main"), " ".join(hints), len(telling) > len(hints) and tag not in _HEADINGS)
         self.at.parts.append(new)
         if tag not in _VOID:
             self.at = new
@@ -146,11 +163,16 @@ def main_text(html: str | None) -> str:
     scored = set()
     for owner, text, links in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (len(text) >= 25)
-        share, at = 1.0, owner if owner.tag in ("div", "section", "article", "main", "html", "body", "td") else owner.parent or owner
+        at = owner
         while at:
-            share *= _HINTED if at.hint else 1
             at.n_text += len(text)
             at.n_link += links
+            at.n_heading += len(text) * (owner.tag in _HEADINGS)
+            at.prose += points * (owner.tag not in _HEADINGS)
+            at = at.parent
+        share, at = 1.0, owner if owner.tag in ("div", "section", "article", "main", "html", "body", "td") else owner.parent or owner
+        while at:
+            share *= _HINTED if at.hint else 1
             if owner.tag not in _HEADINGS:
                 at.points += points * share
             scored.add(at)
@@ -167,15 +189,18 @@ def main_text(html: str | None) -> str:
         at = at.parent
     if best.score() <= 0:
         best = next((e for e in scored if e.tag == "article"), tree.root)
-    kept = {id(best)}
-    if best.parent and best.tag not in ("article", "main"):
-        for near in best.parent.parts:
-            if isinstance(near, Element) and not near.dropped and near is not best:
-                texts = _blocks(near)
-                size, links = sum(len(t) for _, t, _ in texts), sum(n for *_, n in texts)
-                prose = near.tag in _HEADINGS or near.score() >= max(2, best.score() / 5) or near.tag == "p" and links < size / 4
-                if size and prose:
+    kept, path = {id(best)}, best
+    while path.parent and path.tag not in ("article", "main"):
+        followed = False  # by something that is kept
+        for near in reversed(path.parent.parts):
+            if isinstance(near, Element) and not near.dropped and near.n_text:
+                prose = near.prose * near.unlinked() >= max(2, best.prose / 5)
+                heading = near.n_heading == near.n_text and near.unlinked() > 0.75 and followed
+                beside = path is best and near.tag == "p" and near.unlinked() > 0.75
+                followed = near is path or prose or heading or beside
+                if followed and near is not path:
                     kept.add(id(near))
+        path = path.parent
 
     def within(owner: Element | None) -> bool:
         while owner and id(owner) not in kept:
@@ -185,7 +210,7 @@ def main_text(html: str | None) -> str:
     def hints(owner: Element | None) -> set[str]:
         found = set()
         while owner:
-            found.add(owner.hint)
+            found.add(owner.hint if not owner.doubtful or owner.reads() else "short")
             owner = owner.parent
         return found - {""}
 

@@ -19,7 +19,7 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.store import in_parts, saved
+from tidewater.llm.store import give_back_memory, in_parts, saved
 from tidewater.operators.joins import broadcast_if_small
 
 #: How byte-level BPE splits a text into units before it merges bytes.
@@ -47,8 +47,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         given = json.loads(tokenizer_json)
         special = {t["content"] for t in given["added_tokens"]}
         self.slow = re.compile("|".join([_LONG_RUN.pattern, *map(re.escape, sorted(special))]))
@@ -60,6 +59,13 @@ class TextEncoder:
         if merged != sorted(merged):
             raise ValueError("the tokenizer's ids don't follow the order of its merges")
         self.ranked = tiktoken.Encoding("ranked", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
+        self.ids = 1 + max([*given["model"]["vocab"].values(), *(t["id"] for t in given["added_tokens"])])
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded for the first text that needs it: it takes as much memory as the rest."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        return Tokenizer.from_str(self.tokenizer_json)
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids."""
@@ -89,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def pieces(batches):
         encoder = _encoder(tokenizer.value)
-        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        width = 2 if max(encoder.ids, end_id + 1) <= 1 << 16 else 4
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in in_parts(batches):
             rows = []
@@ -206,6 +212,7 @@ def sequences(packed: DataFrame) -> DataFrame:
                 held = rows.slice(last)
                 if last:
                     yield joined(rows.slice(0, last))
+            give_back_memory()
         if held is not None:
             yield joined(held)
 
