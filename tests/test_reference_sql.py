@@ -14,6 +14,8 @@ from tidewater.plans import trip_jobs as tj
 from tidewater.plans import trip_sql as tsql
 
 CASES = [
+    (ij.customers_shared_by_months, isql.CUSTOMERS_SHARED_BY_MONTHS_SQL),
+    (tj.taxi_idle_time, fleet.TAXI_IDLE_TIME_SQL),
     (ij.clean_installations, isql.CLEAN_INSTALLATIONS_SQL),
     (ij.latest_installation_version, isql.LATEST_INSTALLATION_VERSION_SQL),
     (ij.normalize_install_dates, isql.NORMALIZE_INSTALL_DATES_SQL),

@@ -1,4 +1,4 @@
-"""Trips under way at once, and trips expected per zone and day."""
+"""Trips under way at once, waits between trips, and trips expected per zone and day."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.sequence import with_next_match
 from tidewater.plans.trip_sql import INVALID_TRIPS_QUARANTINE_SQL
 
 _HOUR = 3_600_000_000
@@ -39,6 +40,17 @@ def peak_by_hour(trips: DataFrame, first: dt.datetime = dt.datetime(2024, 1, 1),
     )
 
 
+def idle_time(trips: DataFrame) -> DataFrame:
+    """After each trip's end, when the next trip starts in the zone where it ended, and the minutes until then.
+
+    The next pickup may be days away. Both are NULL where none follows.
+    """
+    ends = trips.select("dropoff_zone", "dropoff_at")
+    found = with_next_match(ends, "dropoff_zone", "dropoff_at", trips, "pickup_zone", "pickup_at", "next_pickup_at", lambda at: F.date_trunc("hour", at))
+    minutes = F.expr("timestampdiff(MICROSECOND, dropoff_at, next_pickup_at)") / F.lit(60e6)
+    return found.withColumn("idle_minutes", minutes)
+
+
 def demand_forecast(trips: DataFrame, zones: DataFrame, since: dt.date, until: dt.date, days: int) -> DataFrame:
     """Expected trips from each zone on each of the ``days`` from ``until`` on.
 
@@ -62,6 +74,13 @@ def demand_forecast(trips: DataFrame, zones: DataFrame, since: dt.date, until: d
 
 # Reference SQL (DuckDB): the count at each pickup and at the start of each hour is the peak's candidate.
 
+TAXI_IDLE_TIME_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM trips EXCEPT SELECT * EXCLUDE (rule) FROM ({INVALID_TRIPS_QUARANTINE_SQL}) AS q),
+p AS (SELECT DISTINCT pickup_zone, pickup_at FROM v)
+SELECT v.dropoff_zone, v.dropoff_at, p.pickup_at AS next_pickup_at, (epoch_us(p.pickup_at) - epoch_us(v.dropoff_at)) / 60e6 AS idle_minutes
+FROM v ASOF LEFT JOIN p ON v.dropoff_zone = p.pickup_zone AND v.dropoff_at < p.pickup_at
+"""
+
 FLEET_PEAK_BY_HOUR_SQL = f"""
 WITH v AS (
   SELECT pickup_at AS a, dropoff_at AS b FROM (

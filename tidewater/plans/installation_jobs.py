@@ -11,13 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import normalize_dates
+from tidewater.functions.dates import normalize_dates, text_to_date
 from tidewater.functions.missing import NO_PRODUCT, fill_nulls
 from tidewater.functions.missing import stamp_load_date as add_load_date
 from tidewater.functions.numbers import int_or_default
 from tidewater.operators.columns import filter_equals
 from tidewater.operators.joins import lookup_join
 from tidewater.operators.profile import profile_columns
+from tidewater.operators.sketches import distinct_sketches, shared_by_pairs
 from tidewater.plans import city_names, retention
 from tidewater.plans import installation_reports as reports
 from tidewater.plans import installations as inst
@@ -37,6 +38,8 @@ UNMATCHED_TABLE = "quarantine.clientes_inst_unmatched"
 #: Raw rows that break a field rule, once for each rule, and rows that break none.
 QUARANTINE_INSTALLATIONS = "quarantine.clientes_inst_invalid"
 CLEAN_INSTALLATIONS = "silver.clientes_inst_valid"
+#: One sketch for each month of the customers who had an installation in it.
+MONTHLY_CUSTOMERS = "gold.customers_by_month"
 
 
 def installations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +270,15 @@ def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_names.match_city_names(
         inst.clean_installations(installations(spark, data_dir)), inst.clean_municipalities(municipalities(spark, data_dir))
     )
+
+
+def customers_shared_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers with installations in both of any two months.
+
+    Each month's customers are summed up once, in a stored table; the pairs are estimated from that alone.
+    """
+    needed = installations(spark, data_dir).select("id_instalacion", "id_cliente", "fecha_instalacion", "fecha_carga")
+    dated = inst.latest_installations(needed).withColumn("month", F.trunc(text_to_date(F.col("fecha_instalacion")), "month"))
+    ensure_namespace(spark, namespace_of(MONTHLY_CUSTOMERS))
+    known = dated.filter(F.col("month").isNotNull() & F.col("id_cliente").isNotNull())
+    return shared_by_pairs(replace_table(distinct_sketches(known, "month", "id_cliente"), MONTHLY_CUSTOMERS), "month", "shared_customers")

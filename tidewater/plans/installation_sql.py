@@ -288,3 +288,12 @@ SELECT n AS bronze_rows, n AS gold_rows, 0 AS only_in_bronze, 0 AS only_in_gold
 FROM (SELECT count(*) AS n FROM ({ENRICHED_INSTALLATIONS_SQL}) AS e) AS c
 """
 
+CUSTOMERS_SHARED_BY_MONTHS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT date_trunc('month', {_date('fecha_instalacion')})::DATE AS month, id_cliente
+  FROM ({LATEST_INSTALLATION_VERSION_SQL}) AS latest WHERE id_cliente IS NOT NULL AND {_date('fecha_instalacion')} IS NOT NULL),
+m AS (SELECT DISTINCT month FROM c)
+SELECT a.month AS month_a, b.month AS month_b,
+  (SELECT count(*) FROM c AS x JOIN c AS y USING (id_cliente) WHERE x.month = a.month AND y.month = b.month)::DOUBLE AS shared_customers
+FROM m AS a JOIN m AS b ON a.month < b.month
+"""

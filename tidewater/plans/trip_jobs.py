@@ -165,6 +165,11 @@ def fleet_peak_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.peak_by_hour(drop_exact_duplicates(valid_trips(trips(spark, data_dir), zones(spark, data_dir))))
 
 
+def taxi_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each dropoff the next distinct valid trip starts in the same zone."""
+    return fleet.idle_time(valid_trips(drop_exact_duplicates(trips(spark, data_dir)), zones(spark, data_dir)))
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips expected from each zone on each day of December 2024, learned from the months before."""
     z = zones(spark, data_dir)
@@ -185,7 +190,7 @@ def audit_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, failing = F.count(F.lit(1)), F.count_if(F.col("failing"))
     found = batches.groupBy("batch_month").agg(rows.alias("rows"), failing.alias("failing_rows"), (4 * failing <= rows).alias("published"))
     audit = found.collect()  # one row for each month
-    passed = [r["batch_month"] for r in audit if r["published"]]
-    in_passed = F.coalesce(F.col("batch_month").isin(passed), F.lit(None in passed))
+    passed = {r["batch_month"] for r in audit if r["published"]}
+    in_passed = F.when(F.col("batch_month").isNull(), F.lit(None in passed)).otherwise(F.col("batch_month").isin([*passed - {None}]))
     replace_table(batches.filter(in_passed).select(*given.columns), GOLD_TRIPS)
     return spark.createDataFrame(audit, found.schema).withColumnRenamed("batch_month", "month")

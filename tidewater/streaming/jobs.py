@@ -34,6 +34,7 @@ from tidewater.functions.missing import stamp_load_date
 from tidewater.session import resolve_as_of, run_scratch
 from tidewater.sinks import storage
 from tidewater.sinks.files import write_parquet
+from tidewater.sources.tables import read_table
 from tidewater.sinks.tables import (
     create_empty_table,
     ensure_namespace,
@@ -203,6 +204,42 @@ def dedupe_stream(
     return append_stream(rows.dropDuplicates(), table, checkpoint_uri)
 
 
+#: Wall-clock times are kept in streams as if they were UTC, where no hour is skipped or repeated.
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def user_sessions_stream(
+    spark: SparkSession, landing_uri: str, schema: StructType, table: str, checkpoint_uri: str,
+    gap_minutes: int = 30, late_days: int = 40, max_files: int | None = None,
+) -> StreamingQuery:
+    """Append each user's finished sessions to ``table``: runs of events less than the gap apart.
+
+    Rows equal in id, user and time are one event; those without user or time are left out. An event
+    counts if it is at most ``late_days`` behind the latest seen; a session is finished, and leaves the
+    stream's state, once no such event can join it. For those still open see :func:`user_sessions`.
+    """
+    events = landed(spark, landing_uri, schema, max_files).filter("user_id is not null and ts is not null")
+    timed = events.select("event_id", "user_id", F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, ts))").alias("ts"))
+    distinct = timed.withWatermark("ts", f"{late_days} days").dropDuplicates(["event_id", "user_id", "ts"])
+    within = F.session_window("ts", f"{gap_minutes * 60 - 1}.999999 seconds")  # an event just the gap later starts anew
+    sessions = distinct.groupBy("user_id", within).agg(F.min("ts").alias("min"), F.max("ts").alias("max"), F.count(F.lit(1)).alias("count"))
+    return append_stream(_session_rows(sessions), table, checkpoint_uri)
+
+
+def _session_rows(sessions: DataFrame) -> DataFrame:
+    clock = lambda column: F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), {_EPOCH})")
+    return sessions.select("user_id", clock("min").alias("session_start"), clock("max").alias("session_end"), F.col("count").alias("events"))
+
+
+def user_sessions(spark: SparkSession, table: str, checkpoint_uri: str) -> DataFrame:
+    """All sessions up to now: the finished ones in ``table`` and those open in the stopped stream's state."""
+    finished = read_table(spark, table)
+    if not storage.exists(spark, f"{checkpoint_uri.rstrip('/')}/state/0"):
+        return finished  # nothing has arrived yet
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint_uri)
+    return finished.unionByName(_session_rows(state.select("value.*")))
+
+
 def promote_stream(
     spark: SparkSession, landing_uri: str, schema: StructType, table: str, checkpoint_uri: str,
     max_files: int | None = None,
