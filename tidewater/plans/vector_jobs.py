@@ -1,0 +1,14 @@
+"""Jobs over embedding vectors in ``<data_dir>/embeddings.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidewater.operators.neighbors import nearest_neighbors
+from tidewater.sources.files import dataset
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other vectors of each vector, for search and recommendations."""
+    found = nearest_neighbors(dataset(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumnsRenamed({"id": "vec_id", "neighbour": "neighbour_id"})
