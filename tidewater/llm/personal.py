@@ -117,10 +117,14 @@ _WORDS_AT_ONCE = 1 << 18
 _EDGE = ".,;:!?\"'()[]{}<>*#$%&|"
 
 
-@lru_cache(1 << 16)
 def _shape(word: str) -> str:
     """Letters as one a or A, digits as 0; digit runs keep their length up to 6."""
-    shape = re.sub("[A-Z]", "A", re.sub(r"[^\W\d_A-Z]+", "a", word[:64]))
+    return _usual_shape(word) if len(word) <= 64 else _usual_shape.__wrapped__(word)  # long words are rare and not worth remembering
+
+
+@lru_cache(1 << 16)
+def _usual_shape(word: str) -> str:
+    shape = re.sub("[A-Z]", "A", re.sub(r"[^\W\d_A-Z]+", "a", word))
     shape = re.sub("0{7,}", "0000000", re.sub("[0-9]", "0", re.sub("A+", "A", shape)))
     return shape + "!" * (len(word) <= 19 and word.strip(_EDGE).isascii() and word.strip(_EDGE).isdigit() and _is_card(word))
 

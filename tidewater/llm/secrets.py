@@ -65,6 +65,14 @@ def describe(value: str, before: str, path: str) -> list[float]:
     ]
 
 
+def text_before(text: str, at: int, words: int = 4) -> str:
+    """So much of the text in front of ``at`` that it holds the last few words, however long they and the gaps are."""
+    size = 48
+    while size < at and len(text[at - size : at].split()) <= words:
+        size *= 4
+    return text[max(0, at - size) : at]
+
+
 def labelled_findings(n: int = 4000, seed: int = 5) -> list[tuple[str, str, str, int]]:
     """Training table: text before, candidate, path, and 1 for a credential. All are made up by a rule."""
     draw = random.Random(seed)
@@ -122,7 +130,7 @@ def find_secrets(docs: DataFrame, model: RandomForestClassificationModel, id_col
     def described(batches):
         for batch in batches:
             rows = [
-                (doc_id, a, b, text[a:b], describe(text[a:b], text[max(0, a - 48) : a], place))
+                (doc_id, a, b, text[a:b], describe(text[a:b], text_before(text, a), place))
                 for doc_id, text, place in zip(*(c.to_pylist() for c in batch.columns)) if text
                 for a, b in candidates(text)
             ]
