@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators.dedupe import drop_exact_duplicates
 from tidewater.operators.profile import preview, profile_numeric
-from tidewater.plans import fleet
+from tidewater.plans import demand, fleet
 from tidewater.plans import trips as tp
 from tidewater.plans.publishing import promote
 from tidewater.plans.validation import invalid_trips, valid_trips, with_failing_flag
@@ -176,6 +176,12 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.demand_forecast(valid_trips(trips(spark, data_dir), z), z, dt.date(2024, 1, 1), dt.date(2024, 12, 1), 31)
 
 
+def zone_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of 2024 in which each zone's daily trips kept to one level."""
+    z = zones(spark, data_dir)
+    return demand.demand_shifts(valid_trips(trips(spark, data_dir), z), z, dt.date(2024, 1, 1), 366)
+
+
 def audit_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each month's trips and publish the months with at most a quarter of failing rows.
 
