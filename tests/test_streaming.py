@@ -102,6 +102,8 @@ def test_running_counts_take_late_rows(spark):
 
 
 def test_a_later_change_of_the_lookup_does_not_reach_the_stream(spark, monkeypatch):
+    import datetime as dt
+
     from tidewater.streaming import jobs
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -125,3 +127,8 @@ def test_a_later_change_of_the_lookup_does_not_reach_the_stream(spark, monkeypat
     query = jobs.enrich_installations_stream(spark, landing, schema, spark.read.parquet(lookup), "t_stream.enriched", f"{root}/ckpt", "2025-01-01")
     await_and_refresh(spark, query, "t_stream.enriched")
     assert [r.LATITUD for r in spark.table("t_stream.enriched").collect()] == [3.4]
+
+    spark.createDataFrame([_installation(2, "PUERTO", "2020-01-05", "2020-01-07 10:00:00")], INSTALL_SCHEMA).write.mode("append").parquet(landing)
+    query = jobs.enrich_installations_stream(spark, landing, schema, spark.read.parquet(lookup), "t_stream.enriched", f"{root}/ckpt", "2025-02-02")
+    await_and_refresh(spark, query, "t_stream.enriched")
+    assert [(r.LATITUD, r.f_actual) for r in spark.table("t_stream.enriched").collect()] == [(3.4, dt.date(2025, 1, 1))] * 2

@@ -31,9 +31,8 @@ from tidewater.plans.installations import (
     clean_municipalities,
 )
 from tidewater.functions.missing import stamp_load_date
-from tidewater.session import resolve_as_of, run_scratch
+from tidewater.session import resolve_as_of
 from tidewater.sinks import storage
-from tidewater.sinks.files import write_parquet
 from tidewater.sources.tables import read_table
 from tidewater.sinks.tables import (
     create_empty_table,
@@ -140,6 +139,13 @@ def ingest_installations(
     return append_stream(clean_installations(rows, department), table, checkpoint_uri)
 
 
+def _kept_at_start(df: DataFrame, uri: str) -> DataFrame:
+    """The rows stored at ``uri`` by the stream's first start, which this is if there are none."""
+    if not storage.exists(df.sparkSession, f"{uri}/_SUCCESS"):
+        df.write.mode("append").parquet(uri)  # a start that stopped here left no finished files
+    return df.sparkSession.read.schema(df.schema).parquet(uri)
+
+
 def enrich_installations_stream(
     spark: SparkSession, landing_uri: str, schema: StructType, lookup: DataFrame, table: str,
     checkpoint_uri: str, as_of: dt.date | str | None = None, department: str = TARGET_DEPARTMENT,
@@ -147,14 +153,12 @@ def enrich_installations_stream(
 ) -> StreamingQuery:
     """Enrich landing installation rows against a static lookup and append them to ``table``.
 
-    The lookup is read and cleaned once, when the stream starts, and kept beside the
-    checkpoints, so a later change of it doesn't reach the running stream. The load
-    date is fixed for the stream's life.
+    The lookup is read and cleaned once, when the stream first starts, and kept beside its
+    checkpoint, as is the load date. So a later change of either doesn't reach the stream, not
+    even when it is stopped and started again with the same checkpoint.
     """
-    day = resolve_as_of(spark, as_of)
-    cleaned = clean_municipalities(lookup, department)
-    kept = write_parquet(cleaned, run_scratch(spark, "stream-lookup"))
-    clean_lookup = broadcast_if_small(spark.read.schema(cleaned.schema).parquet(kept))
+    day = _kept_at_start(spark.createDataFrame([(resolve_as_of(spark, as_of),)], "day date"), f"{checkpoint_uri.rstrip('/')}-load-date").first()["day"]
+    clean_lookup = broadcast_if_small(_kept_at_start(clean_municipalities(lookup, department), f"{checkpoint_uri.rstrip('/')}-lookup"))
     rows = clean_installations(landed(spark, landing_uri, schema, max_files), department)
     enriched = stamp_load_date(attach_coordinates(rows, clean_lookup), day, LOAD_DATE_COLUMN)
     return append_stream(enriched, table, checkpoint_uri)
