@@ -121,3 +121,24 @@ def test_purge_takes_only_customers_whose_every_service_ended(spark):
         left = purge_customers(expired, bronze, table)
         assert sorted(r.id_instalacion for r in left.collect()) == [3, 4, 5, 5, 6, 7, 8]
         assert as_bag(spark.read.parquet(bronze).collect()) == as_bag(left.collect())
+
+
+def test_cluster_may_keep_files_in_the_default_warehouse():
+    from types import SimpleNamespace
+
+    from tidewater.session import zone_uri
+
+    warehouse = f"file:{os.getcwd()}/spark-warehouse"
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert zone_uri(session, "bronze", "clientes_inst/") == f"{warehouse}/zones/bronze/clientes_inst"
+
+
+def test_files_that_do_not_arrive_fail_the_publication(spark, monkeypatch):
+    from tidewater.sinks import storage
+
+    zone = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "zone")
+    publish(spark.range(0), zone)  # no rows, yet a file
+    monkeypatch.setattr(storage, "list_files", lambda spark, uri: [])  # as where executors write to disks of their own
+    with pytest.raises(RuntimeError, match="must share"):
+        publish(spark.range(3), zone)

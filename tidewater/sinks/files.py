@@ -20,6 +20,18 @@ class NothingPublishedWarning(UserWarning):
     """A publication wrote no data rows."""
 
 
+def _write_shared(df: DataFrame, uri: str, mode: str) -> None:
+    """Write ``df`` to ``uri``; raise if none of its files arrive, as on a folder that executors don't share.
+
+    Spark itself reports such a write as done, and an empty folder.
+    """
+    spark = df.sparkSession
+    before = storage.list_files(spark, uri)
+    df.write.mode(mode).parquet(uri)
+    if not set(storage.list_files(spark, uri)) - set(before):  # even no rows make one file
+        raise RuntimeError(f"no file arrived in {uri}: the driver and the executors must share it")
+
+
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` computed and saved in a folder of its own, for use inside the block.
@@ -32,7 +44,7 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     spark = df.sparkSession
     uri = storage.claim(spark, run_scratch(spark, "staged"))
     try:
-        df.write.parquet(uri)
+        _write_shared(df, uri, "errorifexists")
     except Exception:
         storage.remove_own(spark, uri)
         raise
@@ -92,7 +104,7 @@ def place(ready: DataFrame, uri: str, mode: str = "overwrite") -> None:
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    ready.write.mode(mode).parquet(uri)
+    _write_shared(ready, uri, mode)
     if ready.isEmpty():
         message = f"nothing published under {uri}: the input has no rows"
         log.warning(message)
