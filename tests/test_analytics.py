@@ -201,3 +201,11 @@ def test_demand_forecast_beats_the_plain_mean(spark, sf_dir):
     both = forecast.join(actual, ["zone_id", "day"], "left").join(means, "zone_id", "left").fillna(0)
     r = both.agg(F.count("*"), F.avg(F.pow(F.col("forecast") - F.col("n"), 2)), F.avg(F.pow(F.col("mean") - F.col("n"), 2))).first()
     assert r[0] == 265 * 31 and r[1] <= 1.05 * r[2]
+
+
+def test_training_rows_are_spread_over_partitions_of_bounded_size(spark, monkeypatch):
+    from tidewater.plans import models
+
+    monkeypatch.setattr(models, "PARTITION_ROWS", 100)
+    sizes = models._spread(spark.range(2000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000 and max(r["count"] for r in sizes) <= 110

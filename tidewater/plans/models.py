@@ -9,6 +9,7 @@ quantile sketch, and Spark ML's binned ROC area).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -33,6 +34,8 @@ VALIDATE_FROM = dt.date(2021, 1, 1)
 
 #: Rank resolution of the median of absolute errors (error about n / accuracy ranks).
 MEDIAN_ACCURACY = 100_000
+#: Training rows of one partition, which the learners keep in memory and read again in every pass.
+PARTITION_ROWS = 500_000
 
 
 
@@ -50,6 +53,14 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of bounded size, however many a part of their files holds."""
+    n = rows.count()
+    if n <= PARTITION_ROWS:
+        return rows
+    return rows.repartition(max(math.ceil(n / PARTITION_ROWS), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _trip_features(df: DataFrame) -> DataFrame:
     return df.select(
         "*",
@@ -79,7 +90,7 @@ def fare_model_report(trips: DataFrame, zones: DataFrame, seed: int = 7) -> Data
         featuresCol="features", labelCol="fare_amount", maxIter=20, maxDepth=6, stepSize=0.3,
         maxBins=64, seed=seed, lossType="absolute",
     )
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(_spread(train.select(*cols, "fare_amount")))
     scored = model.transform(test)
     err = F.abs(F.col("prediction") - F.col("fare_amount"))
     return scored.agg(
@@ -112,7 +123,7 @@ def tip_model_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     assembler = VectorAssembler(inputCols=cols + ["pu_v", "do_v", "hour_v"], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, standardization=True)
-    model = Pipeline(stages=[zone_idx, zone_hot, assembler, lr]).fit(train)
+    model = Pipeline(stages=[zone_idx, zone_hot, assembler, lr]).fit(_spread(train.select(*cols, "pickup_zone", "dropoff_zone", "label")))
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
