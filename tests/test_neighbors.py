@@ -36,3 +36,8 @@ def test_fewer_vectors_than_neighbours(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0])], "vec_id long, v array<double>")
     assert sorted((r.id, r.neighbour) for r in nearest_neighbors(few, "vec_id", "v").collect()) == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
     assert nearest_neighbors(few.limit(0), "vec_id", "v").collect() == []
+
+
+def test_a_vector_goes_once_to_each_group_of_its_lists():
+    asked = neighbors._by_group(np.array([[0, 3, 1], [2, 3, 0]]), np.array([0, 0, 1, 1])).to_pylist()
+    assert asked == [[{"group": 0, "lists": [0, 1]}, {"group": 1, "lists": [3]}], [{"group": 0, "lists": [0]}, {"group": 1, "lists": [2, 3]}]]
